@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmfold.operators import clean, features, nested, raw, serving, stats
+from filmfold.operators import clean, features, ingest, nested, raw, serving, stats
 from filmfold.plans.catalogue import Catalogue
 
 # ------------------------------------------------------------------ raw documents
@@ -244,3 +244,53 @@ def unnested_children(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         out[table] = nested.unnest(docs, col, nested.CHILD_BY_TABLE[table])
     out["origin_country"] = nested.unnest(docs, "origin_countries", nested.CHILD_BY_TABLE["origin_country"])
     return out
+
+
+# ------------------------------------------------------------------ incremental landing
+
+
+def _logs(spark: SparkSession, folder: str):
+    from filmfold.sources import landing
+
+    return (
+        landing.ingest_runs(spark, folder),
+        landing.title_listing(spark, folder),
+        landing.fetch_attempts(spark, folder),
+        landing.movie_files(spark, folder),
+    )
+
+
+def discover_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, the ranked listing entries it selects."""
+    runs, listing, _, _ = _logs(spark, folder)
+    return ingest.discover_candidates(runs, listing)
+
+
+def pending_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, the selected ids that still need fetching."""
+    runs, listing, _, files = _logs(spark, folder)
+    return ingest.pending_ids(runs, listing, files)
+
+
+def attach_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending ids joined to the valid record their run landed."""
+    runs, listing, _, files = _logs(spark, folder)
+    return ingest.attach_details(runs, listing, files, Catalogue(spark, folder).records)
+
+
+def ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome of every selected id of every run."""
+    runs, listing, attempts, files = _logs(spark, folder)
+    return ingest.ingest_landing(runs, listing, attempts, files)
+
+
+def ingest_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and status, the number of selected ids."""
+    runs, listing, attempts, files = _logs(spark, folder)
+    return ingest.ingest_manifest(ingest.ingest_landing(runs, listing, attempts, files), runs)
+
+
+def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """What the interrupted run still has to fetch."""
+    runs, listing, _, files = _logs(spark, folder)
+    return ingest.resume_ingest(runs, listing, files)

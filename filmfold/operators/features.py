@@ -1,8 +1,10 @@
 """Gold features on the silver movies.
 
 Global statistics (fences, the vote threshold, the mean rating, tier edges)
-are one-row aggregates used as scalar subqueries: Spark runs each once and
-substitutes its value, so no join and no single-partition window is needed.
+are one-row aggregates.  Each is computed once, by a distributed aggregation
+whose partial buffers combine map-side, and its handful of values is applied
+to every row as literals: no join, no broadcast of data and no
+single-partition window.
 
 Quantiles are exact by default (``percentile``: linear interpolation at
 p(n-1)); ``approx=True`` switches to ``percentile_approx`` for catalogues
@@ -82,28 +84,36 @@ def cap_outliers(
 ) -> tuple[DataFrame, DataFrame]:
     """Winsorise the measures at the interquartile fences; returns (capped movies, bounds report)."""
     bounds = cap_bounds(movies, measures, factor, approx)
-    one_row = bounds.agg(
-        *[
-            F.max(F.when(F.col("measure") == m, F.struct("lower", "upper", "applied"))).alias(m)
-            for m in measures
-        ]
-    )
-    b = one_row.select(F.struct(*measures).alias("b")).scalar()
+    fence = {r["measure"]: r for r in bounds.collect()}  # one row per measure
+
+    def lit(x) -> Column:
+        return F.lit(x).cast("double")
+
+    def outside(m: str) -> Column:
+        r = fence[m]
+        if not r["applied"]:
+            return F.lit(False)
+        return (F.col(m) < lit(r["lower"])) | (F.col(m) > lit(r["upper"]))
+
     capped_cols = {
-        m: _capped(F.col(m), b[m]["lower"], b[m]["upper"], b[m]["applied"]).alias(m) for m in measures
+        m: _capped(F.col(m), lit(fence[m]["lower"]), lit(fence[m]["upper"]), F.lit(bool(fence[m]["applied"]))).alias(m)
+        for m in measures
     }
     capped = movies.select(*[capped_cols.get(c, F.col(c)) for c in movies.columns])
-    moved = movies.agg(
-        *[
-            F.count_if(b[m]["applied"] & ((F.col(m) < b[m]["lower"]) | (F.col(m) > b[m]["upper"]))).alias(m)
-            for m in measures
-        ]
-    )
+    moved = movies.agg(*[F.count_if(outside(m)).alias(m) for m in measures])
     counts = moved.select(
         F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("n_capped")) for m in measures])).alias("c")
     ).select("c.*")
+    report_rows = [
+        (m, fence[m]["q1"], fence[m]["q3"], fence[m]["lower"], fence[m]["upper"], bool(fence[m]["applied"]))
+        for m in measures
+    ]
+    spark = movies.sparkSession
+    fixed = spark.createDataFrame(
+        report_rows, "measure string, q1 double, q3 double, lower double, upper double, applied boolean"
+    )
     # Both sides hold one row per measure: a bounded broadcast.
-    report = bounds.join(F.broadcast(counts), "measure").select(
+    report = fixed.join(F.broadcast(counts), "measure").select(
         "measure", "q1", "q3", "lower", "upper", "applied", F.col("n_capped").cast("bigint")
     )
     return capped, report
@@ -220,8 +230,17 @@ def enrich(
         capped, report = cap_outliers(movies, approx=approx)
     else:
         capped, report = movies, cap_bounds(movies, approx=approx).withColumn("n_capped", F.lit(0).cast("bigint"))
-    wr = weighted_rating_stats(capped, approx).select(F.struct("m", "c").alias("s")).scalar()
-    edges = tier_edges(capped, approx).select(F.struct("budget", "revenue").alias("e")).scalar()
+    one = capped.agg(
+        quantile("vote_count", WEIGHTED_RATING_QUANTILE, approx).cast("double").alias("m"),
+        F.avg("vote_average").alias("c"),
+        quantiles(F.coalesce(F.col("budget"), F.lit(0.0)), TIER_QUANTILES, approx).alias("budget"),
+        quantiles(F.coalesce(F.col("revenue"), F.lit(0.0)), TIER_QUANTILES, approx).alias("revenue"),
+    ).first()
+    wr = {"m": F.lit(one["m"]).cast("double"), "c": F.lit(one["c"]).cast("double")}
+    edges = {
+        k: F.array(*[F.lit(x).cast("double") for x in (one[k] or [None] * len(TIER_QUANTILES))])
+        for k in ("budget", "revenue")
+    }
     named = with_language_name(capped, language_codes)
     texts = with_entity_text(named, genres, keywords)
     gold = texts.select(

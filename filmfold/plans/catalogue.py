@@ -1,10 +1,10 @@
 """The layered catalogue of one landing folder: records, silver, gold and documents.
 
 Each layer is built lazily on first use and reused by everything that needs it
-in the same job.  The parsed records are checkpointed once, so the JSON text is
-parsed a single time however many tables are derived from it; the checkpoint
-also cuts the lineage, so a lost executor recomputes from the checkpoint rather
-than from the raw bodies.
+in the same job.  Layers are materialised with a reliable checkpoint in the
+session's shared folder: the JSON text is parsed once however many tables are
+derived from it, a lost executor recomputes from the checkpoint instead of the
+raw bodies, and later plans start from a leaf instead of the whole parse.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmfold.operators import clean, features, nested, raw
 from filmfold.operators.records import parse_records
-from filmfold.session import checkpoint_dir
+from filmfold.session import materialize
 from filmfold.sources import landing
 
 
@@ -53,8 +53,7 @@ class Catalogue:
 
     @cached_property
     def records(self) -> DataFrame:
-        checkpoint_dir(self.spark)
-        return parse_records(self.movie_files).checkpoint(eager=True)
+        return materialize(parse_records(self.movie_files))
 
     # -------------------------------------------------------------- silver
     def validate(self) -> None:
@@ -66,11 +65,11 @@ class Catalogue:
     @cached_property
     def silver_movies(self) -> DataFrame:
         self.validate()
-        return clean.silver_movies(self.records).select(*clean.MOVIE_COLUMNS)
+        return materialize(clean.silver_movies(self.records).select(*clean.MOVIE_COLUMNS))
 
     @cached_property
     def children(self) -> dict[str, DataFrame]:
-        return nested.explode_all(self.records)
+        return {name: materialize(df) for name, df in nested.explode_all(self.records).items()}
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -79,9 +78,8 @@ class Catalogue:
     # -------------------------------------------------------------- gold
     @cached_property
     def _gold(self) -> tuple[DataFrame, DataFrame]:
-        movies = self.silver_movies.checkpoint(eager=True)
         return features.enrich(
-            movies,
+            self.silver_movies,
             self.children["genres"],
             self.children["keywords"],
             self.language_codes,
@@ -91,7 +89,7 @@ class Catalogue:
 
     @cached_property
     def gold_movies(self) -> DataFrame:
-        return self._gold[0].checkpoint(eager=True)
+        return materialize(self._gold[0])
 
     @property
     def cap_report(self) -> DataFrame:

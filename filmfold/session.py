@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "filmfold") -> SparkSession:
@@ -20,6 +21,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "filmf
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
@@ -54,3 +56,18 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(root: str, kind: str) -> str:
     """A new, unused folder name below root for one run's output; nothing is ever overwritten."""
     return f"{root.rstrip('/')}/{kind}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage with a reliable checkpoint.
+
+    The frame is persisted first, so the checkpoint writes from the cache
+    instead of computing the frame a second time.  The result reads the
+    checkpoint files in the session's shared checkpoint folder.
+    """
+    checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
