@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmfold.operators import clean, features, ingest, nested, raw, serving, stats
+from filmfold.ml import features as MF
+from filmfold.ml import labels as ML
+from filmfold.ml import metrics as MM
 from filmfold.plans.catalogue import Catalogue
 
 # ------------------------------------------------------------------ raw documents
@@ -294,3 +297,249 @@ def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """What the interrupted run still has to fetch."""
     runs, listing, _, files = _logs(spark, folder)
     return ingest.resume_ingest(runs, listing, files)
+
+
+# ------------------------------------------------------------------ model inputs and labels
+
+
+def _learning(spark: SparkSession, folder: str):
+    from filmfold.plans.learn import Learning
+
+    return Learning(Catalogue(spark, folder))
+
+
+def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeded 80/20 split of the gold movies."""
+    return MF.train_test_split(Catalogue(spark, folder).gold_movies)
+
+
+def engagement_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Vote count strictly above its 70th percentile."""
+    return ML.engagement_label(Catalogue(spark, folder).gold_movies)
+
+
+def genre_multi_hot(spark: SparkSession, folder: str) -> DataFrame:
+    """Multi-hot genre targets over the sorted genre names."""
+    cat = Catalogue(spark, folder)
+    return ML.genre_multi_hot(cat.gold_movies, cat.children["genres"])
+
+
+def revenue_tier_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue tier ordinal, 0 for Very Low to 4 for Very High."""
+    return ML.revenue_tier_label(Catalogue(spark, folder).gold_movies)
+
+
+def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and share of each class of the engagement and revenue-tier targets."""
+    gold = Catalogue(spark, folder).gold_movies
+    return ML.label_distribution(ML.engagement_label(gold), ML.revenue_tier_label(gold))
+
+
+def balanced_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Balanced class weights of the engagement label on training rows."""
+    gold = Catalogue(spark, folder).gold_movies
+    rows = ML.engagement_label(gold).join(MF.train_test_split(gold), "id").filter(~F.col("is_test"))
+    return ML.balanced_weights(rows.select("id", "label"), "label", k=2).select("id", "label", "weight")
+
+
+def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """L2-normalised TF-IDF of the search text in long format."""
+    return MF.tfidf_vectors(Catalogue(spark, folder).gold_movies)
+
+
+def standardize_numerics(spark: SparkSession, folder: str) -> DataFrame:
+    """Z-scores of runtime, popularity and release year."""
+    return MF.standardize_numerics(Catalogue(spark, folder).gold_movies)
+
+
+def model_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Sparse feature vectors in long format: text weights, then the three z-scores."""
+    return MF.model_features(Catalogue(spark, folder).gold_movies)
+
+
+# ------------------------------------------------------------------ evaluation of rule-based predictions
+
+
+def _rules(spark: SparkSession, folder: str, model: str = "popularity") -> DataFrame:
+    from filmfold.plans.learn import rule_predictions
+
+    return rule_predictions(Catalogue(spark, folder)).filter(F.col("model") == model)
+
+
+def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts of the popularity-rule engagement prediction on test rows."""
+    return MM.confusion_matrix(_rules(spark, folder))
+
+
+def binary_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy, precision, recall and F1 of the popularity-rule prediction."""
+    return MM.binary_metrics(_rules(spark, folder))
+
+
+def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """AUC of popularity against the engagement label on test rows."""
+    return MM.roc_auc(_rules(spark, folder))
+
+
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Five metrics per rule-based engagement model."""
+    from filmfold.plans.learn import rule_predictions
+
+    return MM.model_comparison(rule_predictions(Catalogue(spark, folder)))
+
+
+def multilabel_f1(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-genre, macro and micro F1 of the first-genre rule on test rows."""
+    from filmfold.plans.learn import rule_genre_predictions
+
+    return MM.multilabel_f1(rule_genre_predictions(Catalogue(spark, folder)))
+
+
+def weighted_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted metrics of predicting the revenue tier by the budget tier."""
+    from filmfold.plans.learn import rule_tier_predictions
+
+    return MM.weighted_metrics(rule_tier_predictions(Catalogue(spark, folder)))
+
+
+def classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-class report of predicting the revenue tier by the budget tier."""
+    from filmfold.plans.learn import rule_tier_predictions
+
+    return MM.classification_report(rule_tier_predictions(Catalogue(spark, folder)))
+
+
+# ------------------------------------------------------------------ trained models
+
+
+def engagement_logreg(spark: SparkSession, folder: str) -> DataFrame:
+    """Balanced L2 logistic regression of high engagement, scored on test movies."""
+    return _learning(spark, folder).engagement_logreg()
+
+
+def engagement_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Random forest of high engagement, scored on test movies."""
+    return _learning(spark, folder).engagement_forest()
+
+
+def engagement_svm(spark: SparkSession, folder: str) -> DataFrame:
+    """Balanced linear SVM margins of high engagement on test movies."""
+    return _learning(spark, folder).engagement_svm()
+
+
+def svm_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """Platt-scaled SVM probabilities on test movies."""
+    return _learning(spark, folder).svm_probability()
+
+
+def genre_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-genre balanced logistic regressions, each thresholded on its own."""
+    return _learning(spark, folder).genre_classifier()
+
+
+def revenue_tier_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-class random forest of the revenue tier on test movies."""
+    return _learning(spark, folder).revenue_tier_classifier()
+
+
+def train_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit, save and compare the three engagement models; their test predictions."""
+    learning = _learning(spark, folder)
+    learning.save_engagement()
+    return learning.engagement_predictions()
+
+
+def train_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save the per-genre models; actual and predicted per test movie and genre."""
+    learning = _learning(spark, folder)
+    learning.save_genre()
+    return learning.genre_long()
+
+
+def train_revenue_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save the revenue-tier forest; label and prediction per test movie."""
+    learning = _learning(spark, folder)
+    learning.save_revenue_tier()
+    return learning.revenue_tier_predictions()
+
+
+# ------------------------------------------------------------------ written layers and incremental silver
+
+
+def _store(spark: SparkSession):
+    from filmfold.plans.layers import new_store
+
+    return new_store(spark)
+
+
+def build_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate and write the silver layer; the movies table read back."""
+    from filmfold.plans import layers
+
+    return layers.build_silver(spark, folder, _store(spark))
+
+
+def build_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the silver and gold layers; the gold movies read back."""
+    from filmfold.plans import layers
+
+    return layers.build_gold(spark, folder, _store(spark))
+
+
+def serve_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Write silver, gold and the served documents with their answers; the documents read back."""
+    from filmfold.plans import layers
+
+    return layers.serve_catalogue(spark, folder, _store(spark))
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw documents to served documents in one job; the documents read back."""
+    from filmfold.plans import layers
+
+    return layers.full_refresh(spark, folder, _store(spark))
+
+
+def explore_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the exploratory tables of the gold layer; one row per table."""
+    from filmfold.plans import layers
+
+    return layers.explore_catalogue(spark, folder, _store(spark))
+
+
+def upsert_silver_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge each run's documents into stored silver state in run order; the final movies table."""
+    from filmfold.plans.incremental import upsert_silver_movies as upsert
+    from filmfold.sources import landing
+
+    return upsert(spark, landing.movie_files(spark, folder), landing.ingest_runs(spark, folder), _store(spark))
+
+
+def _streamed(spark: SparkSession, folder: str):
+    import os
+
+    from filmfold.streaming.landing import run_silver_stream
+
+    store = _store(spark)
+    return run_silver_stream(spark, folder, store, os.path.join(store.root, "_stream"))
+
+
+def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine kept current from the landing table read as a stream."""
+    from filmfold.streaming import landing as streams
+
+    return streams.stream_quarantine(_streamed(spark, folder))
+
+
+def stream_silver_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver movies kept current from the landing table read as a stream."""
+    from filmfold.streaming import landing as streams
+
+    return streams.stream_silver_movies(_streamed(spark, folder))
+
+
+def stream_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre child-row counts kept current from the landing table read as a stream."""
+    from filmfold.streaming import landing as streams
+
+    return streams.stream_genre_counts(_streamed(spark, folder))
