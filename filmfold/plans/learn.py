@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -142,15 +143,15 @@ class Learning:
         _, frame = self.featurised("text_no_genres")
         test = frame.filter(F.col("is_test")).select("id", "features")
         cols = []
+        # Each per-genre model adds its own output columns to the same frame: one linear plan, no joins.
         for i, (kind, m) in enumerate(self.genre_models):
             if kind == "constant":
-                test = test.withColumn(f"_p{i}", F.lit(m).cast("int"))
-            else:
-                scored = m.transform(test.select("id", "features")).select(
-                    "id", (MT.positive_probability() > 0.5).cast("int").alias(f"_p{i}")
-                )
-                test = test.join(scored, "id")
-            cols.append(F.col(f"_p{i}"))
+                cols.append(F.lit(m).cast("int"))
+                continue
+            scorer = m.copy()
+            scorer.setProbabilityCol(f"_prob{i}").setRawPredictionCol(f"_raw{i}").setPredictionCol(f"_pred{i}")
+            test = scorer.transform(test).drop(f"_raw{i}", f"_pred{i}")
+            cols.append((vector_to_array(F.col(f"_prob{i}"))[1] > 0.5).cast("int"))
         classes = F.array(*[F.lit(c) for c in self.classes]) if self.classes else F.array().cast("array<string>")
         predicted = F.array(*cols) if cols else F.array().cast("array<int>")
         return test.select("id", classes.alias("classes"), predicted.alias("predicted"))
