@@ -48,31 +48,42 @@ def movies_from_state(state: DataFrame) -> DataFrame:
     ).select(*clean.MOVIE_COLUMNS)
 
 
-def child_state(records: DataFrame, spec: nested.ChildSpec) -> DataFrame:
-    """Per (movie, key[, name]): the first candidate's order and name, before pos numbering."""
-    cands = nested._candidates(records, spec)
-    if spec.distinct_on_name:
-        keys = ["movie_id", spec.key] + ([spec.name] if spec.name else [])
-        return cands.groupBy(*keys).agg(F.min("o").alias("o"))
-    return cands.groupBy("movie_id", spec.key).agg(
-        F.min("o").alias("o"), F.min_by(F.col(spec.name), F.col("o")).alias(spec.name)
+def child_state(records: DataFrame) -> DataFrame:
+    """All six child tables as one long state: per (kind, movie, key[, name]) the first candidate.
+
+    Keyed kinds keep the name of their first candidate; keywords and origin
+    countries are distinct on the name too, so it is part of their key.
+    """
+    parts = []
+    for spec in nested.CHILDREN:
+        c = nested._candidates(records, spec)
+        key_id = F.col(spec.key) if spec.key_type == "bigint" else F.lit(None).cast("bigint")
+        key_code = F.col(spec.key) if spec.key_type == "string" else F.lit(None).cast("string")
+        name = F.col(spec.name) if spec.name else F.lit(None).cast("string")
+        parts.append(
+            c.select(
+                F.lit(spec.table).alias("kind"), "movie_id", key_id.alias("key_id"), key_code.alias("key_code"),
+                name.alias("name"), F.when(F.lit(spec.distinct_on_name), name).alias("gname"), "o",
+            )
+        )
+    return _fold_children(reduce(DataFrame.unionByName, parts))
+
+
+def _fold_children(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("kind", "movie_id", "key_id", "key_code", "gname").agg(
+        F.min("o").alias("o"), F.min_by(F.col("name"), F.col("o")).alias("name")
     )
 
 
-def merge_child_state(old: DataFrame, new: DataFrame, spec: nested.ChildSpec) -> DataFrame:
-    both = old.unionByName(new)
-    if spec.distinct_on_name:
-        keys = ["movie_id", spec.key] + ([spec.name] if spec.name else [])
-        return both.groupBy(*keys).agg(F.min("o").alias("o"))
-    return both.groupBy("movie_id", spec.key).agg(
-        F.min("o").alias("o"), F.min_by(F.col(spec.name), F.col("o")).alias(spec.name)
-    )
+def merge_child_state(old: DataFrame, new: DataFrame) -> DataFrame:
+    return _fold_children(old.unionByName(new))
 
 
 def child_from_state(state: DataFrame, spec: nested.ChildSpec) -> DataFrame:
     w = Window.partitionBy("movie_id").orderBy("o")
-    cols = ["movie_id", spec.key] + ([spec.name] if spec.name else [])
-    return state.select(*cols, F.row_number().over(w).cast("int").alias("pos"))
+    key = F.col("key_id" if spec.key_type == "bigint" else "key_code").alias(spec.key)
+    cols = [F.col("movie_id"), key] + ([F.col("name").alias(spec.name)] if spec.name else [])
+    return state.filter(F.col("kind") == spec.table).select(*cols, F.row_number().over(w).cast("int").alias("pos"))
 
 
 class SilverState:
@@ -84,14 +95,10 @@ class SilverState:
 
     def _empty(self, records_schema_source: DataFrame) -> dict[str, DataFrame]:
         empty = records_schema_source.limit(0)
-        out = {"movies": movie_state(empty)}
-        for spec in nested.CHILDREN:
-            out[spec.table] = child_state(empty, spec)
-        out["quarantine"] = raw.corrupt_records(empty)
-        return out
+        return {"movies": movie_state(empty), "children": child_state(empty), "quarantine": raw.corrupt_records(empty)}
 
     def tables(self, template: DataFrame) -> dict[str, DataFrame]:
-        names = ["movies", "quarantine"] + [c.table for c in nested.CHILDREN]
+        names = ["movies", "children", "quarantine"]
         if self.store.current(STATE) is None:
             return self._empty(template)
         return {n: self.store.read(STATE, n) for n in names}
@@ -100,9 +107,10 @@ class SilverState:
         """Merge one batch of landed rows (any order, repeats allowed) and commit the new state."""
         records = parse_records(batch_files)
         old = self.tables(records)
-        new = {"movies": merge_movie_state(old["movies"], movie_state(records))}
-        for spec in nested.CHILDREN:
-            new[spec.table] = merge_child_state(old[spec.table], child_state(records, spec), spec)
+        new = {
+            "movies": merge_movie_state(old["movies"], movie_state(records)),
+            "children": merge_child_state(old["children"], child_state(records)),
+        }
         fresh_bad = raw.corrupt_records(records).join(old["quarantine"].select("path"), "path", "left_anti")
         new["quarantine"] = old["quarantine"].unionByName(fresh_bad)
         self.store.publish(STATE, new)
@@ -112,7 +120,7 @@ class SilverState:
 
     def child(self, table: str) -> DataFrame:
         spec = nested.CHILD_BY_TABLE[table]
-        return child_from_state(self.store.read(STATE, table), spec)
+        return child_from_state(self.store.read(STATE, "children"), spec)
 
     def quarantine(self) -> DataFrame:
         return self.store.read(STATE, "quarantine")
