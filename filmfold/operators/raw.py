@@ -59,6 +59,14 @@ def require_fields(records: DataFrame) -> DataFrame:
     return valid.select("path", missing.alias("missing")).filter(F.size("missing") > 0)
 
 
+def validity_counts(records: DataFrame) -> tuple[int, int]:
+    """(valid records, valid records lacking a required key), in one pass; copies counted as landed."""
+    valid = F.col("kind") == J.KIND_OBJECT
+    lacking = reduce(lambda a, b: a | b, [~F.array_contains("top_keys", k) for k in REQUIRED_KEYS])
+    row = records.agg(F.count_if(valid).alias("v"), F.count_if(valid & lacking).alias("l")).first()
+    return int(row["v"]), int(row["l"])
+
+
 def check_required_fields(records: DataFrame, shown: int = 5) -> None:
     """Stop the build when a valid record lacks a required key, naming the count and the first paths."""
     offenders = require_fields(records)

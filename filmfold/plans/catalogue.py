@@ -9,6 +9,7 @@ raw bodies, and later plans start from a leaf instead of the whole parse.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,38 @@ from filmfold.session import materialize
 from filmfold.sources import landing
 
 
+class LazyTables(Mapping):
+    """Named tables built on first access, each at most once."""
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]) -> None:
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Parsing is the heaviest per-row step: when the scan yields fewer splits than the
+    cluster has cores (a single large row group, say), spread the rows first."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def _materializer(df: DataFrame) -> Callable[[], DataFrame]:
+    return lambda: materialize(df)
+
+
 class Catalogue:
     """Layers derived from ``movie_files`` (and ``language_codes``) of one folder."""
 
@@ -53,14 +86,16 @@ class Catalogue:
 
     @cached_property
     def records(self) -> DataFrame:
-        return materialize(parse_records(self.movie_files))
+        return materialize(parse_records(spread(self.movie_files)))
 
     # -------------------------------------------------------------- silver
     def validate(self) -> None:
         """Fail when no document is valid or a valid record lacks id or title."""
-        if raw.objects(self.records).isEmpty():
+        valid, lacking = raw.validity_counts(self.records)
+        if valid == 0:
             raise raw.NoDocumentsError("no landed document is one valid JSON object")
-        raw.check_required_fields(self.records)
+        if lacking:
+            raw.check_required_fields(self.records)
 
     @cached_property
     def silver_movies(self) -> DataFrame:
@@ -68,8 +103,8 @@ class Catalogue:
         return materialize(clean.silver_movies(self.records).select(*clean.MOVIE_COLUMNS))
 
     @cached_property
-    def children(self) -> dict[str, DataFrame]:
-        return {name: materialize(df) for name, df in nested.explode_all(self.records).items()}
+    def children(self) -> Mapping[str, DataFrame]:
+        return LazyTables({name: _materializer(df) for name, df in nested.explode_all(self.records).items()})
 
     @cached_property
     def quarantine(self) -> DataFrame:
