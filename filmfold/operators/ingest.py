@@ -56,19 +56,22 @@ def selected_ids(candidates: DataFrame) -> DataFrame:
 
 
 def landed_files(movie_files: DataFrame) -> DataFrame:
-    """Distinct landed (path, run_id, movie id from the file name)."""
+    """Distinct (run_id, movie id from the file name) pairs with a landed document.
+
+    Copies of a landed row share their path, so they collapse in the same
+    ``distinct``; only the two small columns are read from the file log.
+    """
     return (
-        movie_files.select("path", "run_id")
-        .dropDuplicates(["path"])
-        .withColumn("movie_id", file_movie_id("path"))
+        movie_files.select("run_id", file_movie_id("path").alias("movie_id"))
         .filter(F.col("movie_id").isNotNull())
+        .distinct()
     )
 
 
 def first_landing(movie_files: DataFrame, ingest_runs: DataFrame) -> DataFrame:
     """Per movie id, the earliest start among runs that landed a document for it."""
     runs = ingest_runs.select("run_id", "started_at")
-    docs = landed_files(movie_files).select("run_id", "movie_id").distinct()
+    docs = landed_files(movie_files)
     return docs.join(runs, "run_id").groupBy("movie_id").agg(F.min("started_at").alias("first_landed_at"))
 
 
@@ -109,7 +112,7 @@ def ingest_landing(
     """Outcome of every selected id of every run: saved, failed, skipped or pending (first match wins)."""
     sel = selected_ids(discover_candidates(ingest_runs, title_listing))
     runs = ingest_runs.select("run_id", "started_at", "force")
-    saved = landed_files(movie_files).select("run_id", "movie_id").distinct().withColumn("_saved", F.lit(True))
+    saved = landed_files(movie_files).withColumn("_saved", F.lit(True))
     tried = fetch_attempts.select("run_id", "movie_id").distinct().withColumn("_tried", F.lit(True))
     first = first_landing(movie_files, ingest_runs)
     x = (
@@ -157,7 +160,7 @@ def resume_ingest(ingest_runs: DataFrame, title_listing: DataFrame, movie_files:
     first = first_landing(movie_files, ingest_runs)
     own = (
         landed_files(movie_files).join(F.broadcast(run.select("run_id")), "run_id")
-        .select("run_id", "movie_id").distinct().withColumn("_own", F.lit(True))
+        .withColumn("_own", F.lit(True))
     )
     x = sel.join(first, "movie_id", "left").join(own, ["run_id", "movie_id"], "left")
     blocked = F.when(F.col("force"), F.coalesce(F.col("_own"), F.lit(False))).otherwise(
