@@ -293,6 +293,12 @@ def ingest_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_manifest(ingest.ingest_landing(runs, listing, attempts, files), runs)
 
 
+def fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing run, detail-request outcomes and response times from the fetch log."""
+    _, _, attempts, _ = _logs(spark, folder)
+    return ingest.fetch_outcomes(attempts)
+
+
 def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """What the interrupted run still has to fetch."""
     runs, listing, _, files = _logs(spark, folder)

@@ -167,3 +167,26 @@ def resume_ingest(ingest_runs: DataFrame, title_listing: DataFrame, movie_files:
         F.coalesce(F.col("first_landed_at") <= F.col("started_at"), F.lit(False))
     )
     return x.filter(~blocked).select("run_id", "rank", "movie_id")
+
+
+def fetch_outcomes(fetch_attempts: DataFrame) -> DataFrame:
+    """Per run: detail requests, titles tried, retries, rate limits, timeouts, errors, landings and latency.
+
+    Repeated log lines are copies and count once.  Percentiles are exact per run
+    (linear interpolation), aggregated per run with map-side partial buffers.
+    """
+    log = fetch_attempts.select(
+        "run_id", "movie_id", "attempted_at", "attempt", "status", "error", "elapsed_ms", "n_bytes"
+    ).distinct()
+    status = F.col("status")
+    return log.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_attempts"),
+        F.count_distinct("movie_id").alias("n_titles"),
+        F.count_if(F.col("attempt") > 1).alias("n_retries"),
+        F.count_if(status == 429).alias("n_rate_limited"),
+        F.count_if(status.isNull()).alias("n_timeouts"),
+        F.count_if(status.isNotNull() & (status != 200) & (status != 429)).alias("n_errors"),
+        F.count_if((status == 200) & F.col("n_bytes").isNotNull()).alias("n_landed"),
+        F.percentile(F.col("elapsed_ms").cast("double"), F.lit(0.5)).alias("median_elapsed_ms"),
+        F.percentile(F.col("elapsed_ms").cast("double"), F.lit(0.95)).alias("p95_elapsed_ms"),
+    )

@@ -26,4 +26,6 @@ def statement(name: str) -> str:
     return text.replace("{candidates}", candidates)
 
 
-LANDING_QUERIES = ["discover_candidates", "pending_ids", "ingest_landing", "ingest_manifest", "resume_ingest"]
+LANDING_QUERIES = [
+    "discover_candidates", "pending_ids", "ingest_landing", "ingest_manifest", "resume_ingest", "fetch_outcomes",
+]
