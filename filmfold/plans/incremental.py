@@ -92,16 +92,28 @@ class SilverState:
     def __init__(self, spark: SparkSession, store: LayerStore) -> None:
         self.spark = spark
         self.store = store
+        self._folder: str | None = None
+
+    def folder(self) -> str | None:
+        """The current state folder; looked up in the commit log once, then kept from each publish."""
+        if self._folder is None:
+            self._folder = self.store.current(STATE)
+        return self._folder
+
+    def _read(self, table: str) -> DataFrame:
+        folder = self.folder()
+        if folder is None:
+            raise FileNotFoundError(f"no committed {STATE} under {self.store.root}")
+        return self.spark.read.parquet(f"{folder}/{table}")
 
     def _empty(self, records_schema_source: DataFrame) -> dict[str, DataFrame]:
         empty = records_schema_source.limit(0)
         return {"movies": movie_state(empty), "children": child_state(empty), "quarantine": raw.corrupt_records(empty)}
 
     def tables(self, template: DataFrame) -> dict[str, DataFrame]:
-        names = ["movies", "children", "quarantine"]
-        if self.store.current(STATE) is None:
+        if self.folder() is None:
             return self._empty(template)
-        return {n: self.store.read(STATE, n) for n in names}
+        return {n: self._read(n) for n in ("movies", "children", "quarantine")}
 
     def merge(self, batch_files: DataFrame) -> None:
         """Merge one batch of landed rows (any order, repeats allowed) and commit the new state."""
@@ -113,17 +125,17 @@ class SilverState:
         }
         fresh_bad = raw.corrupt_records(records).join(old["quarantine"].select("path"), "path", "left_anti")
         new["quarantine"] = old["quarantine"].unionByName(fresh_bad)
-        self.store.publish(STATE, new)
+        self._folder = self.store.publish(STATE, new)
 
     def movies(self) -> DataFrame:
-        return movies_from_state(self.store.read(STATE, "movies"))
+        return movies_from_state(self._read("movies"))
 
     def child(self, table: str) -> DataFrame:
         spec = nested.CHILD_BY_TABLE[table]
-        return child_from_state(self.store.read(STATE, "children"), spec)
+        return child_from_state(self._read("children"), spec)
 
     def quarantine(self) -> DataFrame:
-        return self.store.read(STATE, "quarantine")
+        return self._read("quarantine")
 
 
 def upsert_silver_movies(
@@ -135,7 +147,7 @@ def upsert_silver_movies(
     landed = [r[0] for r in movie_files.select("run_id").distinct().collect()]
     for run_id in sorted(set(run_ids) | set(landed)):
         state.merge(movie_files.filter(F.col("run_id") == run_id))
-    if store.current(STATE) is None:
+    if state.folder() is None:
         return movies_from_state(movie_state(parse_records(movie_files.limit(0))))
     return state.movies()
 

@@ -20,7 +20,7 @@ def _rows(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=lambda t: [str(x) for x in t])
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", LANDING_QUERIES)
 def test_landing_queries_match_sql(spark, data_dir, folder, name):
     src = os.path.join(data_dir, folder)
