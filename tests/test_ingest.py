@@ -5,7 +5,7 @@ import duckdb
 import pytest
 
 from filmfold import jobs
-from filmfold.operators.reference_sql import LANDING_QUERIES, statement
+from filmfold.operators.landing_sql import LANDING_QUERIES, statement
 
 TABLES = ["ingest_runs", "title_listing", "fetch_attempts", "movie_files"]
 

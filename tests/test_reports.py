@@ -20,6 +20,7 @@ def test_read_raw_order_and_empty(spark):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up landed bodies, corrupted on purpose for the test.
     docs = [
         ("landing/run=0000001/movie_1.json", ""),
         ("landing/run=0000001/movie_2.json", '{"id": 2'),
