@@ -173,7 +173,8 @@ def fetch_outcomes(fetch_attempts: DataFrame) -> DataFrame:
     """Per run: detail requests, titles tried, retries, rate limits, timeouts, errors, landings and latency.
 
     Repeated log lines are copies and count once.  Percentiles are exact per run
-    (linear interpolation), aggregated per run with map-side partial buffers.
+    (linear interpolation), aggregated per run with map-side partial buffers, and
+    reported to the microsecond.
     """
     log = fetch_attempts.select(
         "run_id", "movie_id", "attempted_at", "attempt", "status", "error", "elapsed_ms", "n_bytes"
@@ -187,6 +188,6 @@ def fetch_outcomes(fetch_attempts: DataFrame) -> DataFrame:
         F.count_if(status.isNull()).alias("n_timeouts"),
         F.count_if(status.isNotNull() & (status != 200) & (status != 429)).alias("n_errors"),
         F.count_if((status == 200) & F.col("n_bytes").isNotNull()).alias("n_landed"),
-        F.percentile(F.col("elapsed_ms").cast("double"), F.lit(0.5)).alias("median_elapsed_ms"),
-        F.percentile(F.col("elapsed_ms").cast("double"), F.lit(0.95)).alias("p95_elapsed_ms"),
+        F.round(F.percentile(F.col("elapsed_ms").cast("double"), F.lit(0.5)), 3).alias("median_elapsed_ms"),
+        F.round(F.percentile(F.col("elapsed_ms").cast("double"), F.lit(0.95)), 3).alias("p95_elapsed_ms"),
     )

@@ -11,7 +11,7 @@ SELECT run_id,
        CAST(count(*) FILTER (WHERE status IS NULL) AS BIGINT) AS n_timeouts,
        CAST(count(*) FILTER (WHERE status IS NOT NULL AND status <> 200 AND status <> 429) AS BIGINT) AS n_errors,
        CAST(count(*) FILTER (WHERE status = 200 AND n_bytes IS NOT NULL) AS BIGINT) AS n_landed,
-       quantile_cont(CAST(elapsed_ms AS DOUBLE), 0.5) AS median_elapsed_ms,
-       quantile_cont(CAST(elapsed_ms AS DOUBLE), 0.95) AS p95_elapsed_ms
+       round(quantile_cont(CAST(elapsed_ms AS DOUBLE), 0.5), 3) AS median_elapsed_ms,
+       round(quantile_cont(CAST(elapsed_ms AS DOUBLE), 0.95), 3) AS p95_elapsed_ms
 FROM log
 GROUP BY run_id
