@@ -299,6 +299,12 @@ def fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.fetch_outcomes(attempts)
 
 
+def late_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing run, documents stamped before its start or after its stop."""
+    runs, _, _, files = _logs(spark, folder)
+    return ingest.late_landings(runs, files)
+
+
 def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """What the interrupted run still has to fetch."""
     runs, listing, _, files = _logs(spark, folder)

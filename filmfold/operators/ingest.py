@@ -9,7 +9,7 @@ paired with every landing of a popular title.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmfold.sources.landing import file_movie_id
@@ -191,3 +191,29 @@ def fetch_outcomes(fetch_attempts: DataFrame) -> DataFrame:
         F.round(F.percentile(F.col("elapsed_ms").cast("double"), F.lit(0.5)), 3).alias("median_elapsed_ms"),
         F.round(F.percentile(F.col("elapsed_ms").cast("double"), F.lit(0.95)), 3).alias("p95_elapsed_ms"),
     )
+
+
+def late_landings(ingest_runs: DataFrame, movie_files: DataFrame) -> DataFrame:
+    """Per run: landed documents, those stamped before the run started (clock skew) or after it
+    stopped (late delivery), and the largest gap in seconds on each side.
+
+    Copies of a landed row share their path and count once.  Runs are one row
+    each and join the file log on run_id.
+    """
+    files = movie_files.select("path", "run_id", "landed_at").distinct()
+    runs = ingest_runs.select("run_id", "started_at", "stopped_at")
+    x = files.join(runs, "run_id")
+    early = F.col("landed_at") < F.col("started_at")
+    late = F.col("stopped_at").isNotNull() & (F.col("landed_at") > F.col("stopped_at"))
+
+    def seconds(a: str, b: str) -> Column:
+        micros = F.unix_micros(F.col(a).cast("timestamp")) - F.unix_micros(F.col(b).cast("timestamp"))
+        return micros / 1e6
+
+    return x.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_documents"),
+        F.count_if(early).alias("n_before_start"),
+        F.count_if(late).alias("n_after_stop"),
+        F.max(F.when(early, seconds("started_at", "landed_at"))).alias("max_skew_seconds"),
+        F.max(F.when(late, seconds("landed_at", "stopped_at"))).alias("max_late_seconds"),
+    )

@@ -27,5 +27,5 @@ def statement(name: str) -> str:
 
 
 LANDING_QUERIES = [
-    "discover_candidates", "pending_ids", "ingest_landing", "ingest_manifest", "resume_ingest", "fetch_outcomes",
+    "discover_candidates", "pending_ids", "ingest_landing", "ingest_manifest", "resume_ingest", "fetch_outcomes", "late_landings",
 ]
