@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmfold.llm import language, licenses, mixing, pieces, quality_rules, secret_scan
+from filmfold.llm import jaccard, language, licenses, mixing, neural_lm, pieces, quality_rules, secret_scan, topk, weak_labels
 from filmfold.llm.tables import new_folder
 
 
@@ -76,3 +76,24 @@ def encode_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     model = pieces.read_model(os.path.join(folder, "piece_bpe_32k.model"))
     return pieces.encode_decode(_documents(spark, sf_dir).select("doc_id", "text"), model, digests=True)
+
+
+def link_similar(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, named by its least id."""
+    return jaccard.similar_groups(_documents(spark, sf_dir))
+
+
+def search_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 vectors nearest by inner product to every twentieth vector, among all vectors."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    return topk.search(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def classify_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How good every document looks to a classifier that learned from heuristic votes."""
+    return weak_labels.classify(_documents(spark, sf_dir).select("doc_id", "text"))
+
+
+def score_language_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log10 probability of every document by word counts and by a neural model; one fifth is held out."""
+    return neural_lm.score_texts(_documents(spark, sf_dir).select("doc_id", "text"), ~_held_out(1, 5))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from filmfold.llm.tables import saved
 
 SCALE = 64.0
-SHARD = 8192
+SHARD = 4096
 BLOCK = 256
 PACK = "dim int, ids binary, terms binary"
 
@@ -128,24 +128,24 @@ def search(
     whole = vectors.filter(_whole(F.col(vector)) & F.col(key).isNotNull())
     pick = [F.col(key).cast("bigint").alias("id"), F.col(vector).alias("vector")]
     shards = saved(_pack(whole.select(*pick), shard), "vector-shards")
-    # A group of queries for each shard's worth of them; together they meet every shard.
     groups = saved(
-        _pack(whole.filter(is_query).select(*pick).distinct(), shard).select(
-            F.monotonically_increasing_id().alias("group"), F.col("dim"), F.col("ids").alias("q_ids"), F.col("terms").alias("q_terms")
-        ),
-        "query-groups",
+        _pack(whole.filter(is_query).select(*pick).distinct(), shard).toDF("q_dim", "q_ids", "q_terms"), "query-groups"
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for r in range(batch.num_rows):
-                dim, ids, terms, q_ids, q_terms = (c[r].as_py() for c in batch.columns)
+                if batch["dim"][r].as_py() != (dim := batch["q_dim"][r].as_py()):
+                    continue
+                ids, terms, q_ids, q_terms = (batch[c][r].as_py() for c in ("ids", "terms", "q_ids", "q_terms"))
                 ids, q_ids = np.frombuffer(ids, np.int64), np.frombuffer(q_ids, np.int64)
-                terms, q_terms = (np.frombuffer(x, float).reshape(-1, dim) for x in (terms, q_terms))
+                terms = np.frombuffer(terms, float).reshape(len(ids), dim)
+                q_terms = np.frombuffer(q_terms, float).reshape(len(q_ids), dim)
                 out = best_in_shard(q_ids, q_terms, ids, terms, k)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in out], names=["query_id", "vec_id", "score"])
 
-    meetings = shards.join(groups, "dim").select("dim", "ids", "terms", "q_ids", "q_terms")
+    # A row here is a whole shard or a whole group of queries, so this is every query against every row, in blocks.
+    meetings = shards.repartition(max(1, shards.count())).crossJoin(groups)
     near = meetings.mapInArrow(run, "query_id bigint, vec_id bigint, score bigint")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
