@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+ROWS = 1000  # that a task's Python process works on at a time
+
 
 def with_text_columns(
     docs: DataFrame, text: str, compute: Callable[[pa.Array], dict[str, pa.Array]], schema: str
@@ -22,11 +24,13 @@ def with_text_columns(
     out = T.StructType([docs.schema[c] for c in kept] + new.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = compute(batch.column(len(kept)))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[: len(kept)], *[made[n] for n in new.names]], names=[*kept, *new.names]
-            )
+        for whole in batches:
+            for start in range(0, whole.num_rows, ROWS):
+                batch = whole.slice(start, ROWS)
+                made = compute(batch.column(len(kept)))
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[: len(kept)], *[made[n] for n in new.names]], names=[*kept, *new.names]
+                )
 
     return docs.select(*kept, text).mapInArrow(run, out)
 

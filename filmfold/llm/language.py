@@ -61,7 +61,7 @@ def gram_counts(docs: DataFrame, text: str, lang: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = np.array(batch.column(0).to_pylist(), object)
-            for chunk in chunks(_lower(batch.column(1)), 1 << 22):
+            for chunk in chunks(_lower(batch.column(1)), 1 << 21):
                 codes, where = _grams(chunk)
                 own = langs[chunk.first : chunk.first + chunk.n_texts]
                 for name in sorted(set(own)):

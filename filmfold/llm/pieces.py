@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from filmfold.llm.batches import with_text_columns
 
 SPACE = "▁"  # stands for a space in pieces
-MOST_KEPT = 400_000
+MOST_KEPT = 150_000
 
 
 class PieceEncoder:
