@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from filmfold.llm.batches import with_text_columns
 
 SPACE = "▁"  # stands for a space in pieces
-MOST_KEPT = 150_000
+MOST_KEPT = 250_000
 
 
 class PieceEncoder:
@@ -44,29 +44,29 @@ class PieceEncoder:
         inner = any(re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", p) for p in self.ids)
         self.stretch = re.compile("(?s).+" if inner else f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
         self.kept: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[int]:
         """Ids of a stretch, by merging neighbours in order of score."""
         symbols: list[str] = list(text)
-        left, right = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-        agenda: list[tuple[float, int, int, str]] = []
-
-        def propose(i: int, j: int) -> None:
-            if i >= 0 and j < len(symbols) and (score := self.scores.get(both := symbols[i] + symbols[j])) is not None:
-                heapq.heappush(agenda, (-score, i, j, both))
-
-        for i in range(len(symbols) - 1):
-            propose(i, i + 1)
+        size, scores, push = len(symbols), self.scores, heapq.heappush
+        left, right = list(range(-1, size - 1)), list(range(1, size + 1))
+        pairs = map(str.__add__, symbols, symbols[1:])
+        agenda = [(-scores[both], i, i + 1, both) for i, both in enumerate(pairs) if both in scores]
+        heapq.heapify(agenda)
         while agenda:
             _, i, j, both = heapq.heappop(agenda)
             if not symbols[i] or not symbols[j] or symbols[i] + symbols[j] != both:
                 continue  # one of the two was merged with another meanwhile
             symbols[i], symbols[j] = both, ""
-            right[i] = right[j]
-            if right[j] < len(symbols):
-                left[right[j]] = i
-            propose(left[i], i)
-            propose(i, right[i])
+            after, before = right[j], left[i]
+            right[i] = after
+            if after < size:
+                left[after] = i
+                if (more := both + symbols[after]) in scores:
+                    push(agenda, (-scores[more], i, after, more))
+            if before >= 0 and (more := symbols[before] + both) in scores:
+                push(agenda, (-scores[more], before, i, more))
         out: list[int] = []
         for s in symbols:
             if s:
@@ -88,9 +88,11 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> tuple[list[bytes], int]:
         """Ids of each text with begin and end, as little-endian 32-bit numbers, and how many new stretches the library had otherwise."""
         if len(self.kept) > MOST_KEPT:
-            self.kept = {}
+            self.kept, self.older = {}, self.kept  # what is still in use comes back from there
         found = [self.stretch.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        new = [s for s in dict.fromkeys(s for parts in found for s in parts) if s not in self.kept]
+        absent = {s for parts in found for s in parts}.difference(self.kept)
+        self.kept.update((s, self.older[s]) for s in absent if s in self.older)
+        new = sorted(absent.difference(self.older))
         own = [self.merge(s) for s in new]
         checked = self.by_library(new) if new else []
         self.kept.update((s, np.array(ids, "<u4").tobytes()) for s, ids in zip(new, checked, strict=True))
