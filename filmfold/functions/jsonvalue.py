@@ -59,11 +59,6 @@ def body_kind(body: Column, parsed: Column) -> Column:
     )
 
 
-def member(v: Column, path: str) -> Column:
-    """The VARIANT at a JSON path; SQL null when the key is absent, a variant null when it is JSON null."""
-    return F.variant_get(v, path, "variant")
-
-
 def json_type(v: Column, path: str = "$") -> Column:
     """Type name of a scalar member ('BIGINT', 'DECIMAL(p,s)', 'DOUBLE', 'STRING', 'BOOLEAN', 'VOID')."""
     return F.schema_of_variant(F.variant_get(v, path, "variant")) if path != "$" else F.schema_of_variant(v)

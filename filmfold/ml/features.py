@@ -126,15 +126,13 @@ def train_test_split(movies: DataFrame, share: float = TEST_SHARE, seed: int = S
 # ---------------------------------------------------------------- MLlib transform
 
 
-def feature_model(train: DataFrame, text_col: str = "search_text", max_terms: int | None = None) -> PipelineModel:
+def feature_model(train: DataFrame, text_col: str = "search_text") -> PipelineModel:
     """A fitted transform from (text, numerics) to a sparse ``features`` vector, fitted on ``train``.
 
     The vocabulary is ordered by df descending then term; idf uses n and df of
     the training rows; numerics are z-scored with training statistics.
     """
     vocab = vocabulary(train, text_col)
-    if max_terms is not None:
-        vocab = vocab.filter(F.col("index") < max_terms)
     rows = vocab.orderBy("index").select("term", "df").collect()  # model state: one entry per term
     n = train.count()
     terms = [r["term"] for r in rows]

@@ -258,15 +258,11 @@ def enrich(
 
 # ---------------------------------------------------------------- profiles
 
-SMALL_CARDINALITY = 200  # below this a sketch estimate is replaced by an exact count
-
-
 def profile(table_name: str, df: DataFrame, id_col: str, approx: bool = False) -> DataFrame:
     """Per column: rows, columns, distinct ids, null percentage and distinct non-null values.
 
-    With ``approx`` the distinct counts come from HLL sketches; columns whose
-    estimate is small are then counted exactly in a second, cheap pass, so
-    small counts are exact and large ones are within the sketch's error.
+    With ``approx`` the distinct counts come from HLL sketches, which are exact
+    for small counts and within the sketch's error for large ones.
     """
     cols = df.columns
     if not approx:
@@ -276,11 +272,7 @@ def profile(table_name: str, df: DataFrame, id_col: str, approx: bool = False) -
         text = F.col(c) if dict(df.dtypes)[c] in ("string", "bigint", "int") else F.col(c).cast("string")
         return F.hll_sketch_estimate(F.hll_sketch_agg(text, 16))
 
-    estimates = df.agg(*[sketch(c).alias(f"_e{i}") for i, c in enumerate(cols)]).first()
-    small = [c for i, c in enumerate(cols) if (estimates[f"_e{i}"] or 0) < SMALL_CARDINALITY]
-    exact = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in small]).first() if small else {}
-    values = {c: F.lit(exact[c] if c in small else estimates[f"_e{i}"]).cast("bigint") for i, c in enumerate(cols)}
-    return _profile_rows(table_name, df, id_col, values)
+    return _profile_rows(table_name, df, id_col, {c: F.coalesce(sketch(c), F.lit(0)) for c in cols})
 
 
 def _profile_rows(table_name: str, df: DataFrame, id_col: str, distinct: dict[str, Column]) -> DataFrame:

@@ -207,8 +207,8 @@ def late_landings(ingest_runs: DataFrame, movie_files: DataFrame) -> DataFrame:
     late = F.col("stopped_at").isNotNull() & (F.col("landed_at") > F.col("stopped_at"))
 
     def seconds(a: str, b: str) -> Column:
-        micros = F.unix_micros(F.col(a).cast("timestamp")) - F.unix_micros(F.col(b).cast("timestamp"))
-        return micros / 1e6
+        # The times have no zone, so their difference is taken as it stands.
+        return (F.col(a) - F.col(b)).cast("interval second").cast("decimal(18,6)").cast("double")
 
     return x.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_documents"),

@@ -123,7 +123,11 @@ def _has_element_key(key: str):
 
 
 def parse_records(movie_files: DataFrame) -> DataFrame:
-    """One typed row per landed row: classification, key presence, coerced fields and nested arrays."""
+    """One typed row per landed row: classification, key presence, coerced fields and nested arrays.
+
+    An object with a repeated key is valid and keeps the key's last value, which the session is set to allow.
+    """
+    movie_files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     base = movie_files.select("path", "run_id", "landed_at", "size", "body", J.parse(F.col("body")).alias("_v"))
     kind = J.body_kind(F.col("body"), F.col("_v"))
     base = base.select("path", "run_id", "landed_at", "size", "_v", kind.alias("kind"))

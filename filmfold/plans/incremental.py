@@ -150,7 +150,3 @@ def upsert_silver_movies(
     if state.folder() is None:
         return movies_from_state(movie_state(parse_records(movie_files.limit(0))))
     return state.movies()
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

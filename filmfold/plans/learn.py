@@ -70,7 +70,7 @@ class Learning:
             # Iterative fits run one job per iteration: size partitions to the rows, not the cluster.
             parts = max(1, -(-rows // ROWS_PER_PARTITION))
             featured = model.transform(self.labelled).drop("_tokens", "_tf", "_tfidf", "_text")
-            frame = materialize(featured.repartition(parts, "id"))
+            frame = materialize(featured.repartition(parts, "id").sortWithinPartitions("id"))
             self.__dict__[key] = (model, frame)
         return self.__dict__[key]
 

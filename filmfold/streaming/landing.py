@@ -17,11 +17,11 @@ from filmfold.sources.landing import MOVIE_FILES_SCHEMA
 
 
 def landing_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The ``movie_files`` Parquet files of a folder as a stream."""
-    reader = spark.readStream.schema(MOVIE_FILES_SCHEMA).option("pathGlobFilter", "movie_files*.parquet")
+    """The ``movie_files`` table of a folder as a stream, be it one file, several, or a folder of part files."""
+    reader = spark.readStream.schema(MOVIE_FILES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/movie_files*.parquet")
 
 
 def run_silver_stream(

@@ -82,3 +82,10 @@ def test_accept_titled(spark):
     recs = parse_records(landed(spark, docs))
     titles = sorted(r["title"] for r in raw.accept_titled(recs).collect())
     assert titles == [" ", "ok"]
+
+
+def test_a_repeated_key_keeps_its_last_value(spark):
+    # A made-up landed body with one key twice.
+    docs = landed(spark, [("landing/run=0000001/movie_1.json", '{"id": 1, "title": "First", "title": "Last"}')])
+    row = parse_records(docs).first()
+    assert (row["kind"], row["title"]) == ("object", "Last")
