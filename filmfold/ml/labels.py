@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmfold.operators.features import TIER_LABELS, quantile
+from filmfold.functions.quantiles import column_quantiles
+from filmfold.operators.features import TIER_LABELS
 
 ENGAGEMENT_QUANTILE = 0.7
 
 
 def engagement_label(movies: DataFrame, approx: bool = False) -> DataFrame:
     """(id, vote_count, threshold, label): 1 when vote_count is strictly above its 70th percentile."""
-    threshold = movies.agg(quantile("vote_count", ENGAGEMENT_QUANTILE, approx).cast("double")).first()[0]
+    (threshold,) = column_quantiles(movies, {"votes": "vote_count"}, [ENGAGEMENT_QUANTILE], approx)["votes"]
     t = F.lit(threshold).cast("double")
     label = F.when(F.col("vote_count") > t, 1).otherwise(0).cast("int")
     return movies.select("id", "vote_count", t.alias("threshold"), label.alias("label"))

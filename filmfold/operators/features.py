@@ -6,9 +6,8 @@ whose partial buffers combine map-side, and its handful of values is applied
 to every row as literals: no join, no broadcast of data and no
 single-partition window.
 
-Quantiles are exact by default (``percentile``: linear interpolation at
-p(n-1)); ``approx=True`` switches to ``percentile_approx`` for catalogues
-whose distinct values would not fit one aggregation buffer.
+Quantiles are exact by default (linear interpolation at p(n-1), from running
+counts); ``approx=True`` switches to ``percentile_approx``, which is cheaper.
 """
 
 from __future__ import annotations
@@ -18,10 +17,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmfold.functions.quantiles import column_quantiles
 from filmfold.operators.records import MEASURES
 
 CAP_FACTOR = 1.5
-APPROX_ACCURACY = 10000
 
 # Runtime classes, right-closed: (lower exclusive, upper inclusive, label).
 RUNTIME_BUCKETS = [
@@ -38,31 +37,12 @@ TIER_QUANTILES = [0.2, 0.4, 0.6, 0.8]
 WEIGHTED_RATING_QUANTILE = 0.8
 
 
-def quantiles(c: Column | str, probs: list[float], approx: bool = False) -> Column:
-    """Array of quantiles of non-null values: exact interpolated, or approximate (values of the data)."""
-    col = F.col(c) if isinstance(c, str) else c
-    if approx:
-        return F.percentile_approx(col, probs, APPROX_ACCURACY)
-    return F.percentile(col, F.array(*[F.lit(p) for p in probs]))
-
-
-def quantile(c: Column | str, p: float, approx: bool = False) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    if approx:
-        return F.percentile_approx(col, p, APPROX_ACCURACY)
-    return F.percentile(col, F.lit(p))
-
-
 # ---------------------------------------------------------------- capping
 
 def cap_bounds(movies: DataFrame, measures: list[str] = MEASURES, factor: float = CAP_FACTOR, approx: bool = False) -> DataFrame:
     """One row per measure: q1, q3, lower and upper fences and whether capping applies (iqr > 0)."""
-    qs = movies.agg(*[quantiles(m, [0.25, 0.75], approx).alias(m) for m in measures])
-    rows = qs.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m)[0].alias("q1"), F.col(m)[1].alias("q3")) for m in measures])
-        ).alias("b")
-    ).select("b.*")
+    qs = column_quantiles(movies, {m: m for m in measures}, [0.25, 0.75], approx)
+    rows = movies.sparkSession.createDataFrame([(m, *qs[m]) for m in measures], "measure string, q1 double, q3 double")
     iqr = F.col("q3") - F.col("q1")
     return rows.select(
         "measure",
@@ -149,10 +129,8 @@ def runtime_bucket_column(c: Column | str = "runtime") -> Column:
 
 def weighted_rating_stats(movies: DataFrame, approx: bool = False) -> DataFrame:
     """One row: m, the 80th percentile of vote_count, and c, the mean vote_average."""
-    return movies.agg(
-        quantile("vote_count", WEIGHTED_RATING_QUANTILE, approx).cast("double").alias("m"),
-        F.avg("vote_average").alias("c"),
-    )
+    (m,) = column_quantiles(movies, {"votes": "vote_count"}, [WEIGHTED_RATING_QUANTILE], approx)["votes"]
+    return movies.agg(F.lit(m).cast("double").alias("m"), F.avg("vote_average").alias("c"))
 
 
 def weighted_rating_column(m: Column, c: Column) -> Column:
@@ -161,12 +139,9 @@ def weighted_rating_column(m: Column, c: Column) -> Column:
     return F.when(total != 0, v / total * r + m / total * c)
 
 
-def tier_edges(movies: DataFrame, approx: bool = False) -> DataFrame:
-    """One row: budget and revenue tier edges (20/40/60/80th percentiles, unknown read as 0)."""
-    return movies.agg(
-        quantiles(F.coalesce(F.col("budget"), F.lit(0.0)), TIER_QUANTILES, approx).alias("budget"),
-        quantiles(F.coalesce(F.col("revenue"), F.lit(0.0)), TIER_QUANTILES, approx).alias("revenue"),
-    )
+def tier_edges(movies: DataFrame, approx: bool = False) -> dict[str, list[float | None]]:
+    """Budget and revenue tier edges (20/40/60/80th percentiles, unknown read as 0)."""
+    return column_quantiles(movies, {c: F.coalesce(F.col(c), F.lit(0.0)) for c in ("budget", "revenue")}, TIER_QUANTILES, approx)
 
 
 def tier_index(c: Column, edges: Column) -> Column:
@@ -230,17 +205,14 @@ def enrich(
         capped, report = cap_outliers(movies, approx=approx)
     else:
         capped, report = movies, cap_bounds(movies, approx=approx).withColumn("n_capped", F.lit(0).cast("bigint"))
-    one = capped.agg(
-        quantile("vote_count", WEIGHTED_RATING_QUANTILE, approx).cast("double").alias("m"),
-        F.avg("vote_average").alias("c"),
-        quantiles(F.coalesce(F.col("budget"), F.lit(0.0)), TIER_QUANTILES, approx).alias("budget"),
-        quantiles(F.coalesce(F.col("revenue"), F.lit(0.0)), TIER_QUANTILES, approx).alias("revenue"),
-    ).first()
-    wr = {"m": F.lit(one["m"]).cast("double"), "c": F.lit(one["c"]).cast("double")}
-    edges = {
-        k: F.array(*[F.lit(x).cast("double") for x in (one[k] or [None] * len(TIER_QUANTILES))])
-        for k in ("budget", "revenue")
+    amounts = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in ("budget", "revenue")}
+    probs = sorted({*TIER_QUANTILES, WEIGHTED_RATING_QUANTILE})
+    found = column_quantiles(capped, {"votes": "vote_count", **amounts}, probs, approx)
+    wr = {
+        "m": F.lit(found["votes"][probs.index(WEIGHTED_RATING_QUANTILE)]).cast("double"),
+        "c": F.lit(capped.agg(F.avg("vote_average")).first()[0]).cast("double"),
     }
+    edges = {c: F.array(*[F.lit(found[c][probs.index(p)]).cast("double") for p in TIER_QUANTILES]) for c in amounts}
     named = with_language_name(capped, language_codes)
     texts = with_entity_text(named, genres, keywords)
     gold = texts.select(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmfold.functions.hashing import seeded_hash
-from filmfold.operators.features import quantile, quantiles
+from filmfold.functions.quantiles import column_quantiles, grouped_quantiles
 
 DISTRIBUTION_COLUMNS = ["vote_average", "popularity", "runtime"]
 HISTOGRAM_BINS = 30
@@ -114,10 +114,10 @@ def kde_curve(
 
 def central_tendency(movies: DataFrame, approx: bool = False) -> DataFrame:
     """Mean rating, median popularity and median runtime (nulls skipped)."""
+    median = column_quantiles(movies, {c: c for c in ("popularity", "runtime")}, [0.5], approx)
     return movies.agg(
         F.avg("vote_average").alias("mean_vote_average"),
-        quantile("popularity", 0.5, approx).cast("double").alias("median_popularity"),
-        quantile("runtime", 0.5, approx).cast("double").alias("median_runtime"),
+        *[F.lit(q[0]).cast("double").alias(f"median_{c}") for c, q in median.items()],
     )
 
 
@@ -149,9 +149,7 @@ def box_stats(rows: DataFrame, group: Column | str, value: Column | str) -> Data
     data = rows.select(g.alias("group_label"), v.cast("double").alias("v")).filter(
         F.col("group_label").isNotNull() & F.col("v").isNotNull()
     )
-    per_group = data.groupBy("group_label").agg(
-        F.count(F.lit(1)).alias("n"), quantiles("v", [0.25, 0.5, 0.75]).alias("q")
-    ).select(
+    per_group = grouped_quantiles(data, [0.25, 0.5, 0.75], "group_label").select(
         "group_label", "n",
         F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
     )

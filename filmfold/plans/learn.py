@@ -18,7 +18,8 @@ from filmfold.ml import features as MF
 from filmfold.ml import labels as ML
 from filmfold.ml import metrics as MM
 from filmfold.ml import train as MT
-from filmfold.operators.features import quantile, with_entity_text
+from filmfold.functions.quantiles import column_quantiles
+from filmfold.operators.features import with_entity_text
 from filmfold.plans.catalogue import Catalogue
 from filmfold.session import fresh_folder, materialize, work_root
 
@@ -237,16 +238,17 @@ def rule_predictions(cat: Catalogue) -> DataFrame:
     """Test rows with the engagement label and three rule-based scores and predictions."""
     gold = cat.gold_movies
     filled = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in ("popularity", "vote_average", "runtime")}
-    t = gold.agg(
-        quantile(filled["popularity"], 0.5).alias("pop"),
-        F.avg(filled["vote_average"]).alias("rating"),
-        quantile(filled["runtime"], 0.5).alias("runtime"),
-    ).first()
+    median = column_quantiles(gold, {c: filled[c] for c in ("popularity", "runtime")}, [0.5])
+    mean_rating = gold.agg(F.avg(filled["vote_average"])).first()[0]
     eng = ML.engagement_label(gold).select("id", "label")
     split = MF.train_test_split(gold)
     rows = gold.join(eng, "id").join(split, "id").filter(F.col("is_test"))
     parts = []
-    for model, col, thr in (("popularity", "popularity", t["pop"]), ("rating", "vote_average", t["rating"]), ("runtime", "runtime", t["runtime"])):
+    for model, col, thr in (
+        ("popularity", "popularity", median["popularity"][0]),
+        ("rating", "vote_average", mean_rating),
+        ("runtime", "runtime", median["runtime"][0]),
+    ):
         score = filled[col]
         parts.append(
             rows.select(

@@ -38,7 +38,7 @@ def test_tiers(spark):
         ([0.0, 0.0, 0.0, 0.0, 10.0, 20.0], [0, 0, 0, 0, 3, 4]),
     ]:
         df = spark.createDataFrame([(i, v, v) for i, v in enumerate(values)], "i int, budget double, revenue double")
-        edges = df.agg(features.quantiles(features.F.coalesce("budget", features.F.lit(0.0)), features.TIER_QUANTILES).alias("e")).first()["e"]
+        edges = features.tier_edges(df)["budget"]
         idx = df.select("i", features.tier_index(features.F.col("budget"), features.F.array(*[features.F.lit(x) for x in edges])).alias("t"))
         assert [r["t"] for r in idx.orderBy("i").collect()] == expected
 
