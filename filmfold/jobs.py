@@ -15,7 +15,10 @@ from filmfold.operators import clean, features, ingest, nested, raw, serving, st
 from filmfold.ml import features as MF
 from filmfold.ml import labels as ML
 from filmfold.ml import metrics as MM
+from filmfold.plans import landing as landing_plans
 from filmfold.plans.catalogue import Catalogue
+from filmfold.plans.store import LayerStore
+from filmfold.sources import landing
 
 # ------------------------------------------------------------------ raw documents
 
@@ -25,9 +28,16 @@ def read_raw(spark: SparkSession, folder: str) -> DataFrame:
     return raw.read_raw(Catalogue(spark, folder).records)
 
 
-def corrupt_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine of landed files that are not one JSON object, with the reason."""
-    return Catalogue(spark, folder).quarantine
+def corrupt_records(spark: SparkSession, folder: str, store: LayerStore | None = None) -> DataFrame:
+    """Write the quarantine of landed files that are not one JSON object, with the reason."""
+    store = store or _store(spark)
+    store.publish(landing_plans.QUARANTINE, {"files": Catalogue(spark, folder).quarantine})
+    return store.read(landing_plans.QUARANTINE, "files")
+
+
+def write_raw(spark: SparkSession, folder: str, store: LayerStore | None = None) -> DataFrame:
+    """Land the accepted records, one line of JSON per movie; returns all that the store holds."""
+    return landing_plans.land(landing.movie_files(spark, folder), store or _store(spark))
 
 
 def require_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,8 +263,6 @@ def unnested_children(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def _logs(spark: SparkSession, folder: str):
-    from filmfold.sources import landing
-
     return (
         landing.ingest_runs(spark, folder),
         landing.title_listing(spark, folder),
@@ -281,10 +289,9 @@ def attach_details(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.attach_details(runs, listing, files, Catalogue(spark, folder).records)
 
 
-def ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The outcome of every selected id of every run."""
-    runs, listing, attempts, files = _logs(spark, folder)
-    return ingest.ingest_landing(runs, listing, attempts, files)
+def ingest_landing(spark: SparkSession, folder: str, store: LayerStore | None = None) -> DataFrame:
+    """Land what every run saved and write the manifest; returns the outcome of every selected id."""
+    return landing_plans.ingest_runs(*_logs(spark, folder), store or _store(spark))
 
 
 def ingest_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,10 +312,12 @@ def late_landings(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.late_landings(runs, files)
 
 
-def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """What the interrupted run still has to fetch."""
+def resume_ingest(
+    spark: SparkSession, folder: str, store: LayerStore | None = None, fetched: DataFrame | None = None
+) -> DataFrame:
+    """Land what was fetched for the interrupted run, end it if that was all, and return what it still has to fetch."""
     runs, listing, _, files = _logs(spark, folder)
-    return ingest.resume_ingest(runs, listing, files)
+    return landing_plans.resume_run(runs, listing, files, store or _store(spark), fetched)
 
 
 # ------------------------------------------------------------------ model inputs and labels
