@@ -8,15 +8,17 @@ documents on the way; jobs that write layers live in ``filmfold.plans``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmfold.operators import clean, features, ingest, nested, raw, serving, stats
+from filmfold.operators import clean, features, history, ingest, nested, raw, serving, stats
 from filmfold.ml import features as MF
 from filmfold.ml import labels as ML
 from filmfold.ml import metrics as MM
 from filmfold.plans import landing as landing_plans
-from filmfold.plans.catalogue import Catalogue
+from filmfold.plans.catalogue import Catalogue, spread
 from filmfold.plans.store import LayerStore
 from filmfold.sources import landing
 
@@ -100,6 +102,37 @@ explode_keywords = _child("keywords")
 explode_origin_country = _child("origin_country")
 
 
+def movie_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every movie's versions over its landings: stretches in which title, status, date, runtime and money stayed the same."""
+    return history.movie_history(Catalogue(spark, folder).records)
+
+
+def cleaning_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing run and scalar field, how many values were absent, null or unreadable."""
+    return history.cleaning_losses(spread(landing.movie_files(spark, folder)))
+
+
+DIMENSIONS = {
+    "genre": "genres",
+    "company": "production_companies",
+    "country": "production_countries",
+    "language": "spoken_languages",
+    "keyword": "keywords",
+}
+
+
+def conform_entities(spark: SparkSession, folder: str, store: LayerStore | None = None) -> DataFrame:
+    """Write a dimension table per kind of entity, with one agreed name per key; returns all of them read back."""
+    store = store or _store(spark)
+    children = Catalogue(spark, folder).children
+    store.publish(
+        "dimensions",
+        {kind: nested.conform_names(children[table], nested.CHILD_BY_TABLE[table]) for kind, table in DIMENSIONS.items()},
+    )
+    read = [store.read("dimensions", kind).select(F.lit(kind).alias("kind"), "*") for kind in DIMENSIONS]
+    return reduce(DataFrame.unionByName, read)
+
+
 # ------------------------------------------------------------------ gold
 
 
@@ -120,6 +153,11 @@ def _gold_select(*cols: str):
     return pick
 
 
+def collection_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per collection, its movies with their mean rating and total capped revenue."""
+    return serving.collection_summary(Catalogue(spark, folder).gold_movies)
+
+
 def language_name(spark: SparkSession, folder: str) -> DataFrame:
     """Each movie's original language named in English; unknown codes stand for themselves."""
     return _gold_select("id", "original_language", "original_language_name")(spark, folder)
@@ -312,6 +350,11 @@ def late_landings(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.late_landings(runs, files)
 
 
+def chart_movement(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each listed title climbed or fell since an earlier run's listing last showed it."""
+    return ingest.chart_movement(landing.ingest_runs(spark, folder), landing.title_listing(spark, folder))
+
+
 def resume_ingest(
     spark: SparkSession, folder: str, store: LayerStore | None = None, fetched: DataFrame | None = None
 ) -> DataFrame:

@@ -50,6 +50,29 @@ def discover_candidates(ingest_runs: DataFrame, title_listing: DataFrame) -> Dat
     )
 
 
+def chart_movement(ingest_runs: DataFrame, title_listing: DataFrame) -> DataFrame:
+    """Per run and listed title, its place, and how far it climbed since the last earlier listing in the same order that has it."""
+    entries = latest_pages(title_listing).select("run_id", "page", F.posexplode("results").alias("idx", "e"))
+    first = (
+        entries.filter(F.col("e.id").isNotNull() & (F.col("e.id") != 0))
+        .groupBy("run_id", F.col("e.id").alias("movie_id"))
+        .agg(F.min(F.struct("page", "idx")).alias("at"))
+    )
+    listing = Window.partitionBy("run_id").orderBy("at")
+    placed = first.withColumn("position", F.row_number().over(listing).cast("int"))
+    # A title stands at most once in each run's listing, so this window holds no more rows than there are runs.
+    runs = Window.partitionBy("sort_by", "movie_id").orderBy("started_at", "run_id")
+    return (
+        placed.join(ingest_runs.select("run_id", "sort_by", "started_at"), "run_id")
+        .withColumn("prev_run_id", F.lag("run_id").over(runs))
+        .withColumn("prev_position", F.lag("position").over(runs))
+        .select(
+            "run_id", "movie_id", "position", "prev_run_id", "prev_position",
+            (F.col("prev_position") - F.col("position")).alias("places_up"),
+        )
+    )
+
+
 def selected_ids(candidates: DataFrame) -> DataFrame:
     """Each distinct selected id of a run once, at its first rank."""
     return candidates.groupBy("run_id", "movie_id").agg(F.min("rank").alias("rank"))

@@ -78,6 +78,27 @@ def explode_all(records: DataFrame) -> dict[str, DataFrame]:
     return {c.table: explode_child(records, c) for c in CHILDREN}
 
 
+def conform_names(child: DataFrame, spec: ChildSpec) -> DataFrame:
+    """``key, name, n_movies, n_names`` of a child table: each key with the name that most movies give it.
+
+    Equal counts go to the first name in byte order.  A key without any name keeps a null one.  Names are counted per movie
+    first, so a key that very many movies share combines before each shuffle.
+    """
+    per_movie = (
+        child.filter(F.col(spec.key).isNotNull())
+        .groupBy(F.col(spec.key).cast("string").alias("key"), "movie_id")
+        .agg(F.collect_set(spec.name).alias("names"))
+    )
+    named = per_movie.select("key", F.posexplode_outer("names").alias("i", "name"))
+    first = F.when(F.coalesce("i", F.lit(0)) == 0, 1).otherwise(0)
+    counted = named.groupBy("key", "name").agg(F.count(F.lit(1)).alias("n"), F.sum(first).alias("movies"))
+    return counted.groupBy("key").agg(
+        F.min_by("name", F.when(F.col("name").isNotNull(), F.struct(-F.col("n"), "name"))).alias("name"),
+        F.sum("movies").alias("n_movies"),
+        F.count("name").alias("n_names"),
+    )
+
+
 # Nested document arrays: document column -> (child table, struct fields).
 EMBEDDED = [
     ("genres", "genres"),

@@ -60,6 +60,32 @@ def high_roi(documents: DataFrame, k: int = 10, threshold: float = 5.0) -> DataF
     return _ranked(top, order).select("rank", "id", "title", "budget", "revenue", "profit", "roi")
 
 
+def collection_summary(movies: DataFrame) -> DataFrame:
+    """Per collection id: its commonest name, its movies by id, their mean rating and total revenue.
+
+    Movies are first summed per spelling of the name; equally common names go to the first in byte order.
+    """
+    spelt = (
+        movies.filter(F.col("collection_id").isNotNull())
+        .groupBy("collection_id", "collection_name")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.collect_list(F.struct("id", "title")).alias("movies"),
+            F.sum("vote_average").alias("ratings"),
+            F.count("vote_average").alias("rated"),
+            F.sum("revenue").alias("revenue"),
+        )
+    )
+    common = F.when(F.col("collection_name").isNotNull(), F.struct(-F.col("n"), "collection_name"))
+    return spelt.groupBy("collection_id").agg(
+        F.min_by("collection_name", common).alias("collection_name"),
+        F.sum("n").alias("n_movies"),
+        F.array_sort(F.flatten(F.collect_list("movies"))).alias("movies"),
+        F.try_divide(F.sum("ratings"), F.sum("rated")).alias("mean_rating"),
+        F.sum("revenue").alias("total_revenue"),
+    )
+
+
 def answer_all(documents: DataFrame) -> dict[str, DataFrame]:
     return {
         "top_by_revenue": top_by_revenue(documents),
