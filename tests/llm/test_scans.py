@@ -61,6 +61,27 @@ def test_redaction_masks_overlapping_spans_once(spark, tmp_path):
     assert out == {1: "é [removed]! ok", 2: "clean", 3: None}
 
 
+def test_redaction_removes_the_body_of_private_keys(spark, tmp_path):
+    # Made-up keys: the lines are no base64 of anything.
+    lines = ["MIIB" + "Qx7+" * 15, "a/Zz" * 16, "Tail9=="]
+    head, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""]
+    bodies = {
+        "\n".join([head, *lines, end]): "",
+        "\r\n".join([head, *fields, *lines, end]): "",
+        "\\n".join([head, *lines, end]): "",
+        " ".join([head, *lines, end]): "",
+        "\n".join([head, *lines]): "",
+        "\n".join([head, *fields, *lines]): "",
+        "\n".join([head, *["b/Yy" * 16] * 5000, end]): "",
+        head: " is how a key begins",
+    }
+    rows = [(i, f"before {key}{rest}\nAnd after.") for i, (key, rest) in enumerate(bodies.items())]
+    found = secret_scan.scan(spark.createDataFrame(rows, "doc_id int, text string"), "text", str(tmp_path / "ledger"))
+    out = dict(found.select("doc_id", secret_scan.redacted(found["text"], found["findings"])).collect())
+    assert out == {i: f"before [removed]{rest}\nAnd after." for i, rest in enumerate(bodies.values())}
+
+
 def license_row(text):
     lowered = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
