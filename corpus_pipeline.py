@@ -3,7 +3,8 @@
 Each stage takes what the one before kept and returns the columns of ``documents``; the last returns token ids.  ``run`` writes
 every stage's result and reads it again, so a later stage never repeats an earlier one.
 
-Null texts fall out in the first stage, and so do texts without a letter.  Repeated rows are one group of near copies and leave
+Null texts fall out in the first stage, and so do texts without a letter.  If no document names its language, none can be learned
+and ``lang`` stays null.  Repeated rows are one group of near copies and leave
 one document.  Columns beyond those of ``documents`` are dropped.  An empty table gives an empty result.
 """
 
@@ -21,8 +22,10 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a language, and name the language of those that lack one."""
+    """Drop texts without a letter, and name the language of those that lack one, if any language can be learned."""
     profiles = language.learn_profiles(docs.select("text", "lang"))
+    if not profiles.langs:
+        return docs.select(*COLUMNS).filter(F.col("text").rlike(r"\p{L}"))
     told = language.identify(docs.select(*COLUMNS, F.col("text").alias("body")), profiles, text="body")
     known = told.filter(F.col("lang_pred") != language.UNDETERMINED)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)

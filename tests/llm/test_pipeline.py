@@ -29,3 +29,10 @@ def test_whole_run(spark, data_dir, no_docs, tmp_path):
     assert pipeline.run(spark, f"{data_dir}/sf0.001").count() > 0
     no_docs.withColumn("n_chars", F.lit(0)).write.parquet(str(tmp_path / "documents.parquet"))
     assert pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_texts_stay_when_no_language_is_known(spark, odd_docs, odd_folder):
+    docs = odd_docs.withColumn("n_chars", F.length("text").cast("bigint")).withColumn("lang", F.lit(None).cast("string"))
+    kept = pipeline.with_language(spark, docs, odd_folder).collect()
+    assert {r["doc_id"] for r in kept} == {i for i, t in enumerate(texts()) if any(c.isalpha() for c in t or "")}
+    assert {r["lang"] for r in kept} == {None}
