@@ -1,13 +1,15 @@
-"""Score texts with a log-bilinear language model over word classes.
+"""Score texts with a log-bilinear language model over words in classes.
 
-The tokens of a text are its words, A-Z in lower case, and one end.  The most frequent words have a class each, all other words
-share classes by their last two bytes, and the end has its own.  A log-bilinear model gives the probability of a token's class
-after the two classes before it: the sum of both classes' context vectors times the next class's vector, plus a bias.  It is
-trained by noise-contrastive estimation.  With few classes, the counts of all class triples in the corpus fit into one table, so
-each step takes the mean over all triples and all noise instead of a sample.  Inside a shared class, a word's probability follows
-its count in the corpus, and unseen words share half a count.  So all probabilities are normalised.
+The tokens of a text are its words, A-Z in lower case, and one end.  Every word that occurs ``LEAST`` times has vectors of its own,
+so the vocabulary grows with the corpus.  Rarer words share vectors by their last two bytes; among those that share, a word's
+probability follows its count, and unseen words share half a count.  Words with their own or shared vectors and the end are symbols.
 
-Counts of the ``HEAD`` most frequent words go to every task.  Rarer words meet their counts in a join.
+Symbols of like frequency form a class.  The two symbols before a token make a context vector; a softmax over all classes and one
+over the symbols in the class give the token's probability, so all probabilities are normalised.  Both are trained by
+noise-contrastive estimation: in each round every partition learns from its own texts, and the mean of what they learned goes
+into the next round.
+
+The vectors go to every task, so memory grows with the vocabulary: about 150 bytes a word.  Rarer words meet their counts in a join.
 """
 
 from __future__ import annotations
@@ -24,14 +26,19 @@ from filmfold.llm.batches import with_text_columns
 from filmfold.llm.tables import saved
 from filmfold.llm.wordhash import U64, TextChunk, chunks, mix
 
-CLASSES = 64
 SHAPES = 32
-END = CLASSES - 1
-OWN = CLASSES - SHAPES - 1
-HEAD = 1 << 19
-NOISE = 8
-WIDTH = 24
+LEAST = 5
+NOISE = 32  # classes drawn against those of a step's tokens
+RIVALS = 4  # symbols of its class drawn against each token
+WIDTH = 16
+STEP = 4096
+ROUNDS = 3
+BLOCK = 1 << 13
+RATE = 0.1
+ENOUGH = 10_000_000  # tokens; a smaller corpus is read up to ten times
 END_WORD = np.int64(0x1E0D_0F7E_57)
+#: The symbol before the last enters a context with the halves of its vector swapped.
+SWAPPED = np.concatenate((np.roll(np.arange(WIDTH), WIDTH // 2), [WIDTH]))
 
 
 def _words(chunk: TextChunk) -> np.ndarray:
@@ -39,12 +46,12 @@ def _words(chunk: TextChunk) -> np.ndarray:
 
 
 def _shapes(chunk: TextChunk) -> np.ndarray:
-    """The shared class of each word, from its last two bytes."""
+    """The shared vectors of each word, from its last two bytes."""
     fold = np.arange(256, dtype=U64)
     fold[65:91] += U64(32)
     last = fold[chunk.data[chunk.ends - 1]]
     before = np.where(chunk.ends - chunk.starts > 1, fold[chunk.data[np.maximum(chunk.ends - 2, 0)]], U64(0))
-    return (OWN + (mix(last << U64(8) | before) % U64(SHAPES))).astype(np.int64)
+    return (mix(last << U64(8) | before) % U64(SHAPES)).astype(np.int64)
 
 
 def word_counts(docs: DataFrame, text: str) -> DataFrame:
@@ -52,7 +59,7 @@ def word_counts(docs: DataFrame, text: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, shapes = [np.full(batch.num_rows, END_WORD)], [np.full(batch.num_rows, END)]
+            words, shapes = [np.full(batch.num_rows, END_WORD)], [np.full(batch.num_rows, SHAPES)]
             for chunk in chunks(batch.column(0)):
                 words.append(_words(chunk))
                 shapes.append(_shapes(chunk))
@@ -68,105 +75,210 @@ def word_counts(docs: DataFrame, text: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The most frequent words in order of hash, with their counts and own classes (-1 for none), and totals."""
+    """Words with their own vectors in order of hash, with counts and symbols, and totals.
+
+    Symbols are numbered by class: these words from the most frequent on, the shared ones and the end.
+    """
 
     words: np.ndarray
     n: np.ndarray
-    own: np.ndarray
+    symbol: np.ndarray
     tokens: int
     size: int
-    room: np.ndarray  # per class, what the words in it divide by
+    room: np.ndarray  # per shared symbol, what the words in it divide by
+    share: np.ndarray  # of each symbol among all tokens
+    first: np.ndarray  # symbol of each class, and the number of symbols at the end
+
+    @property
+    def end(self) -> int:
+        return len(self.share) - 1
 
     def look_up(self, words: np.ndarray, shapes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count (-1 for rarer words) and class of each word."""
+        """Count (-1 for rarer words) and symbol of each word."""
+        shared = self.end - SHAPES + shapes
         if not len(self.words):
-            return np.full(len(words), -1), shapes
+            return np.full(len(words), -1), shared
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         held = self.words[at] == words
-        return np.where(held, self.n[at], -1), np.where(held & (self.own[at] >= 0), self.own[at], shapes)
-
-
-def read_vocabulary(counts: DataFrame, head: int = HEAD) -> Vocabulary:
-    """The vocabulary with up to ``head`` words: all that occur at least 2**k times, for the least k that leaves no more."""
-    level = F.floor(F.log2("n")).cast("int")
-    by_level = counts.groupBy(level.alias("level")).agg(F.count(F.lit(1)), F.sum("n")).orderBy(F.desc("level")).collect()
-    held, least = 0, 63
-    for k, n, _ in by_level:
-        if held + n > head:
-            break
-        held, least = held + n, k
-    rows = counts.filter((level >= least) | (F.col("word") == int(END_WORD))).toArrow().sort_by("word")
+        return np.where(held, self.n[at], -1), np.where(held, self.symbol[at], shared)
+
+    def class_of(self, symbols: np.ndarray) -> np.ndarray:
+        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))[symbols]
+
+
+def read_vocabulary(counts: DataFrame, least: int = LEAST) -> Vocabulary:
+    """The vocabulary in which all words that occur ``least`` times have their own vectors."""
+    own = (F.col("n") >= least) | (F.col("word") == int(END_WORD))
+    rows = counts.filter(own).select("word", "n").toArrow().sort_by("word")
     words, n = rows["word"].to_numpy(), rows["n"].to_numpy()
     order = np.lexsort((words, -n))
-    own = np.full(len(words), -1)
-    ranked = order[words[order] != END_WORD][:OWN]
-    own[ranked] = np.arange(len(ranked))
-    own[words == END_WORD] = END
-    alone = [int(w) for w in words[own >= 0]]
-    room = np.ones(CLASSES)
-    shared = counts.filter(~F.col("word").isin(alone)) if alone else counts
-    for shape, total, size in shared.groupBy("shape").agg(F.sum("n"), F.count(F.lit(1))).collect():
-        room[shape] = total + 0.5 * (size + 1)
-    for shape in range(OWN, END):
-        room[shape] = max(room[shape], 0.5)
-    return Vocabulary(words, n, own, sum(r[2] for r in by_level), sum(r[1] for r in by_level), room)
-
-
-def _sequence(chunk: TextChunk, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The classes of a chunk's tokens as triples (before last, last, next), and where each text's begin."""
+    order = order[words[order] != END_WORD]
+    symbol = np.full(len(words), len(order) + SHAPES, np.int32)
+    symbol[order] = np.arange(len(order))
+    total, room, size = np.zeros(SHAPES), np.full(SHAPES, 0.5), len(words)
+    for shape, held, kinds in counts.filter(~own).groupBy("shape").agg(F.sum("n"), F.count(F.lit(1))).collect():
+        total[shape], room[shape], size = held, held + 0.5 * (kinds + 1), size + kinds
+    mass = np.concatenate((n[order], total, n[words == END_WORD] if len(words) else [0])) + 0.5
+    # Classes of equal sums of square roots: small ones for frequent words, so that a token's softmax is short on average.
+    root = np.cumsum(np.sqrt(n[order]))
+    classes = np.ceil(2 * np.sqrt(len(order) / np.log(len(order) + 2)))
+    cuts = np.flatnonzero(np.diff(np.floor(root / root[-1] * classes * (1 - 1e-9)), prepend=-1)) if len(order) else []
+    first = np.concatenate((cuts, len(order) + np.arange(SHAPES + 2))).astype(np.int64)
+    return Vocabulary(words, n, symbol, int(n.sum() + total.sum()), size, room, mass / mass.sum(), first)
+
+
+def _sequence(chunk: TextChunk, symbols: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each of a chunk's tokens the symbol before the last, the last and its own, and where each text's begin."""
     starts = np.concatenate(([0], np.cumsum(chunk.n_words + 1)))
-    now = np.full(starts[-1] + 2, END)
-    now[2 + np.arange(len(classes)) + chunk.text_of] = classes
+    now = np.full(starts[-1] + 2, end)
+    now[2 + np.arange(len(symbols)) + chunk.text_of] = symbols
     older = now[:-2].copy()
-    older[starts[:-1]] = END  # what the text before ended with is no context
-    return (older * CLASSES + now[1:-1]) * CLASSES + now[2:], now[2:], starts
+    older[starts[:-1]] = end  # what the text before ended with is no context
+    return older, now[1:-1], now[2:], starts
 
 
-def triple_counts(docs: DataFrame, text: str, vocabulary: Vocabulary) -> np.ndarray:
-    """How often each triple of classes occurs in all whole texts."""
+def first_rows(v: Vocabulary, seed: int = 5) -> np.ndarray:
+    """Vectors and biases before training: of symbols as context, of symbols in their class, and of classes.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES**3, np.int64)
-        for batch in batches:
-            for chunk in chunks(batch.column(0)):
-                _, classes = vocabulary.look_up(_words(chunk), _shapes(chunk))
-                total += np.bincount(_sequence(chunk, classes)[0], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["triple", "n"])
-
-    rows = docs.select(text).mapInArrow(run, "triple bigint, n bigint").groupBy("triple").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(CLASSES**3)
-    out[rows["triple"].to_numpy()] = rows["n"].to_numpy()
-    return out.reshape(CLASSES, CLASSES, CLASSES)
-
-
-def train(triples: np.ndarray, steps: int = 400, seed: int = 5) -> np.ndarray:
-    """Log10 probabilities of the next class for every two classes before it."""
-    n = max(triples.sum(), 1.0)
-    noise = (triples.sum(axis=(0, 1)) + 1.0) / (n + CLASSES)
-    data = triples / n
-    false = NOISE * data.sum(axis=2, keepdims=True) * noise
-    draw = np.random.default_rng(seed)
-    older, last, after = (draw.normal(0, 0.1, (CLASSES, WIDTH)) for _ in range(3))
-    weights = [older, last, after, np.log(noise)]
-    mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    for step in range(1, steps + 1):
-        older, last, after, bias = weights
-        context = older[:, None, :] + last[None, :, :]
-        # The log odds that a class is data and not one of NOISE draws.
-        odds = context @ after.T + bias - np.log(NOISE * noise)
-        true = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        slope = false * true - data * (1 - true)
-        back = slope @ after
-        slopes = [back.sum(axis=1), back.sum(axis=0), np.einsum("abw,abd->wd", slope, context, optimize=True), slope.sum(axis=(0, 1))]
-        for i, s in enumerate(slopes):
-            mean[i], square[i] = 0.9 * mean[i] + 0.1 * s, 0.99 * square[i] + 0.01 * s**2
-            rate = 0.05 * (1 - step / (steps + 1))
-            weights[i] = weights[i] - rate * (mean[i] / (1 - 0.9**step)) / (np.sqrt(square[i] / (1 - 0.99**step)) + 1e-9)
-    older, last, after, bias = weights
-    score = (older[:, None, :] + last[None, :, :]) @ after.T + bias
-    top = score.max(axis=2, keepdims=True)
-    return (score - top - np.log(np.exp(score - top).sum(axis=2, keepdims=True))) / np.log(10)
+    With these, probabilities are those of single symbols.
+    """
+    symbols, held = len(v.share), np.add.reduceat(v.share, v.first[:-1])
+    rows = np.zeros((2 * symbols + len(held), WIDTH + 1), np.float32)
+    rows[:symbols, :WIDTH] = np.random.default_rng(seed).normal(0, 0.1, (symbols, WIDTH))
+    rows[symbols : 2 * symbols, WIDTH] = np.log(v.share / np.repeat(held, np.diff(v.first)))
+    rows[2 * symbols :, WIDTH] = np.log(held)
+    return rows
+
+
+def _contexts(rows: np.ndarray, older: np.ndarray, last: np.ndarray) -> np.ndarray:
+    out = rows[last] + rows[older][:, SWAPPED]
+    out[:, WIDTH] = 1
+    return out
+
+
+def _true(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+
+
+class Learner:
+    """Learns from one partition's texts, on its own copy of the rows."""
+
+    def __init__(self, v: Vocabulary, rows: np.ndarray, seed: int) -> None:
+        self.v, self.rows, self.draw = v, rows.copy(), np.random.default_rng(seed)
+        self.squares = np.zeros(len(rows), np.float32)
+        self.classes = v.class_of(np.arange(len(v.share)))
+        self.held = np.add.reduceat(v.share, v.first[:-1])
+        self.sizes = np.diff(v.first)
+
+    def _move(self, at: np.ndarray, slopes: np.ndarray) -> None:
+        order = np.argsort(at.astype(np.int32))
+        at = at[order]
+        cuts = np.flatnonzero(np.diff(at, prepend=-1))
+        at, slopes = at[cuts], np.add.reduceat(slopes[order], cuts)
+        self.squares[at] += np.square(slopes).mean(axis=1)
+        self.rows[at] -= RATE * slopes / np.sqrt(1 + self.squares[at])[:, None]
+
+    def learn(self, older: np.ndarray, last: np.ndarray, own: np.ndarray) -> None:
+        """One step of noise-contrastive estimation on some tokens."""
+        rows, symbols = self.rows, len(self.v.share)
+        context, kind = _contexts(rows, older, last), self.classes[own]
+        # Classes against classes drawn by frequency, the same for all tokens.
+        noise = self.draw.choice(len(self.held), NOISE, p=self.held)
+        true, false = rows[2 * symbols + kind], rows[2 * symbols + noise]
+        up = _true(np.einsum("bw,bw->b", context, true) - np.log(NOISE * self.held[kind])).astype(np.float32) - 1
+        down = _true(context @ false.T - np.log(NOISE * self.held[noise])).astype(np.float32)
+        back = up[:, None] * true + down @ false
+        self._move(np.concatenate((kind, noise)) + 2 * symbols, np.concatenate((up[:, None] * context, down.T @ context)))
+        # Symbols against others of their class, drawn evenly.
+        some = np.flatnonzero(self.sizes[kind] > 1)
+        if len(some):
+            size, near = self.sizes[kind[some]][:, None], context[some]
+            rivals = self.v.first[kind[some]][:, None] + (self.draw.random((len(some), RIVALS)) * size).astype(np.int64)
+            at = symbols + np.concatenate((own[some][:, None], rivals), axis=1)
+            held = rows[at]
+            slope = _true(np.einsum("bw,bkw->bk", near, held) - np.log(RIVALS / size)).astype(np.float32)
+            slope[:, 0] -= 1
+            back[some] += np.einsum("bk,bkw->bw", slope, held)
+            self._move(at.ravel(), (slope[:, :, None] * near[:, None, :]).reshape(-1, WIDTH + 1))
+        back[:, WIDTH] = 0
+        self._move(np.concatenate((last, older)), np.concatenate((back, back[:, np.argsort(SWAPPED)])))
+
+
+def _packed(change: np.ndarray) -> tuple[bytes, bytes]:
+    """The largest value of each row, and all values as 127ths of it: half the size of the rows in half precision."""
+    top = np.abs(change).max(axis=1).astype(np.float16)
+    parts = np.rint(127 * change / np.maximum(top, np.float32(1e-7))[:, None])
+    return top.tobytes(), np.clip(parts, -127, 127).astype(np.int8).tobytes()
+
+
+def train(docs: DataFrame, text: str, v: Vocabulary) -> np.ndarray:
+    """The rows after ``ROUNDS`` rounds, which together read all texts."""
+    spark, rows = docs.sparkSession, first_rows(v)
+    passes = int(np.clip(ENOUGH // max(v.tokens, 1), 1, 10))
+    part = F.pmod(F.xxhash64(text), F.lit(ROUNDS))
+    for turn in range(ROUNDS):
+        sent = spark.sparkContext.broadcast((v, rows))
+
+        def run(batches: Iterator[pa.RecordBatch], sent=sent, turn=turn) -> Iterator[pa.RecordBatch]:
+            v, rows = sent.value
+            learner = None
+            for batch in batches:
+                for chunk in chunks(batch.column(0)):
+                    learner = learner or Learner(v, rows, turn)
+                    older, last, own, _ = _sequence(chunk, v.look_up(_words(chunk), _shapes(chunk))[1], v.end)
+                    for _ in range(passes):
+                        order = learner.draw.permutation(len(own))
+                        for i in range(0, len(own), STEP):
+                            at = order[i : i + STEP]
+                            learner.learn(older[at], last[at], own[at])
+            moved = np.flatnonzero(learner.squares) if learner else np.empty(0, np.int64)
+            for at in np.split(moved, np.flatnonzero(np.diff(moved // BLOCK)) + 1) if len(moved) else []:
+                top, parts = _packed(learner.rows[at] - rows[at])
+                yield pa.RecordBatch.from_pydict(
+                    {"block": [int(at[0] // BLOCK)], "at": [(at % BLOCK).astype(np.int16).tobytes()], "top": [top], "parts": [parts]}
+                )
+
+        def mean(block: pa.Table) -> pa.Table:
+            total, n = np.zeros((BLOCK, WIDTH + 1), np.float32), np.zeros((BLOCK, 1), np.float32)
+            for at, top, parts in zip(block["at"], block["top"], block["parts"], strict=True):
+                at = np.frombuffer(at.as_buffer(), np.int16)
+                scale = np.frombuffer(top.as_buffer(), np.float16).astype(np.float32) / 127
+                total[at] += np.frombuffer(parts.as_buffer(), np.int8).reshape(-1, WIDTH + 1) * scale[:, None]
+                n[at] += 1
+            change = (total / np.maximum(n, 1)).astype(np.float16)
+            return pa.table({"block": block["block"][:1], "change": pa.array([change.tobytes()], pa.binary())})
+
+        texts = docs.filter(F.coalesce(part, F.lit(0)) == turn).select(text)
+        learned = texts.mapInArrow(run, "block bigint, at binary, top binary, parts binary")
+        for block, change in learned.groupBy("block").applyInArrow(mean, "block bigint, change binary").toLocalIterator():
+            here = rows[block * BLOCK : (block + 1) * BLOCK]
+            here += np.frombuffer(change, np.float16).reshape(-1, WIDTH + 1)[: len(here)]
+        sent.unpersist()
+    return rows
+
+
+def log_probabilities(v: Vocabulary, rows: np.ndarray, older: np.ndarray, last: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Log10 probability of each symbol after the two before it."""
+    symbols, kind = len(v.share), v.class_of(own)
+    out = np.zeros(len(own))
+
+    def add(at: np.ndarray, context: np.ndarray, held: np.ndarray, true: np.ndarray) -> None:
+        score = context @ held.T
+        score -= score.max(axis=1, keepdims=True)
+        hit = score[np.arange(len(at)), true]
+        out[at] += hit - np.log(np.exp(score, out=score).sum(axis=1))
+
+    order = np.argsort(kind, kind="stable")
+    for i in range(0, len(own), STEP):
+        at = order[i : i + STEP]
+        context, kinds = _contexts(rows, older[at], last[at]), kind[at]
+        add(at, context, rows[2 * symbols :], kinds)
+        cuts = np.flatnonzero(np.diff(kinds, prepend=-1, append=-1))
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            first, after = v.first[kinds[a]], v.first[kinds[a] + 1]
+            if after - first > 1:
+                add(at[a:b], context[a:b], rows[symbols + first : symbols + after], own[at[a:b]] - first)
+    return out / np.log(10)
 
 
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -178,20 +290,21 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     known = docs.filter(training)
     counts = saved(word_counts(known, text), "word-counts")
     vocabulary = read_vocabulary(counts)
-    log_p = train(triple_counts(known, text, vocabulary)).ravel()
-    end_n = int(vocabulary.n[vocabulary.own == END].sum())
+    sent = docs.sparkSession.sparkContext.broadcast((vocabulary, train(known, text, vocabulary)))
+    end_n = int(vocabulary.n[vocabulary.words == END_WORD].sum())
 
     def compute(texts: pa.Array) -> dict[str, pa.Array]:
+        vocabulary, learned = sent.value
         out: dict[str, list] = {k: [] for k in ("n_tokens", "n_head", "base_head", "model_head")}
         rare: list[np.ndarray] = []
         for chunk in chunks(texts):
-            n, classes = vocabulary.look_up(_words(chunk), _shapes(chunk))
-            triples, _, starts = _sequence(chunk, classes)
+            shapes = _shapes(chunk)
+            n, symbols = vocabulary.look_up(_words(chunk), shapes)
+            older, last, own, starts = _sequence(chunk, symbols, vocabulary.end)
             per_text = lambda x, of=chunk: np.bincount(of.text_of, x, minlength=of.n_texts)
             log_n = np.where(n >= 0, np.log10(np.maximum(n, 0) + 0.5), 0.0)
-            shared = (classes >= OWN) & (classes < END)
-            within = np.where(shared, log_n - np.log10(vocabulary.room[classes]), 0.0)
-            total = np.concatenate(([0.0], np.cumsum(log_p[triples])))
+            within = np.where(n < 0, -np.log10(vocabulary.room[shapes]), 0.0)
+            total = np.concatenate(([0.0], np.cumsum(log_probabilities(vocabulary, learned, older, last, own))))
             out["n_tokens"].append(chunk.n_words + 1)
             out["n_head"].append(per_text(n > 0).astype(np.int64) + (end_n > 0))
             out["base_head"].append(per_text(log_n) + np.log10(end_n + 0.5))

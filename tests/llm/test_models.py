@@ -28,14 +28,13 @@ def check_scores(rows, docs):
         assert r["score"] < 0
 
 
-def test_text_scores(spark, empty_folder, data_dir, corpus, monkeypatch):
+def test_text_scores(spark, empty_folder, data_dir, corpus):
     docs = {d["doc_id"]: d["text"] for d in corpus}
     rows = queries.score_language_model(spark, f"{data_dir}/sf0.01").collect()
     assert len(rows) == len(docs)
     check_scores(rows, docs)
     held = [r for r in rows if r["held_out"]]
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
-    monkeypatch.setattr(neural_lm, "HEAD", 64)
     assert queries.score_language_model(spark, empty_folder).count() == 0
 
 
@@ -49,12 +48,24 @@ def test_rare_words_are_counted_in_a_join(spark, odd_docs, monkeypatch):
     check_scores(neural_lm.score_texts(distinct, ~held).collect(), dict(enumerate(texts())))
 
 
-def test_class_probabilities_are_normalised_and_learn_what_follows():
-    triples = np.zeros((neural_lm.CLASSES,) * 3)
-    triples[1, 2, 3], triples[2, 2, 4], triples[1, 5, 4] = 900, 800, 700
-    p = 10 ** neural_lm.train(triples)
-    assert np.allclose(p.sum(axis=2), 1)
-    assert p[1, 2, 3] > 0.8 and p[2, 2, 4] > 0.8 and p[1, 5, 4] > 0.8
+def test_words_have_their_own_context_and_normalised_probabilities(spark):
+    # Made-up pairs of words: each first word has its own second one, and all first and all second words end alike.
+    import random
+
+    draw = random.Random(3)
+    lines = [" ".join(f"a{k}xx b{k}yy" for k in draw.choices(range(100), k=50)) for _ in range(600)]
+    docs = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "doc_id int, text string").repartition(2)
+    v = neural_lm.read_vocabulary(neural_lm.word_counts(docs, "text"))
+    assert len(v.words) == 201
+    rows = neural_lm.train(docs, "text", v)
+    every = np.arange(len(v.share))
+    p = 10 ** neural_lm.log_probabilities(v, rows, every * 0 + 3, every * 0 + 7, every)
+    assert abs(p.sum() - 1) < 1e-4
+    asked = spark.createDataFrame([(1, "a5xx b5yy a6xx b6yy"), (2, "a5xx b6yy a6xx b5yy")], "doc_id int, text string")
+    from pyspark.sql import functions as F
+
+    scores = {r["doc_id"]: r["score"] for r in neural_lm.score_texts(docs.filter("doc_id > 2").union(asked), F.col("doc_id") > 2).collect()}
+    assert scores[1] > scores[2] + 1
 
 
 def test_classifier_agrees_with_labels_it_never_saw(spark, data_dir, odd_folder, empty_folder):
