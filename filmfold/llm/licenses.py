@@ -1,9 +1,9 @@
-"""License notices in texts: named phrases, and lines that hold most words of a known notice.
+"""License notices in texts: named phrases, and passages that hold most words of a known notice.
 
-The second search is an exact set-similarity join between all lines and a fixed list of notices.  Words are
-ordered by how many documents hold them, rarest first.  A line can only hold the share ``THRESHOLD`` of a notice's
-words if it has one of the notice's first ``n - ceil(THRESHOLD * n) + 1`` words, so lines meet notices on those; the
-line's length and the matched word's place in the notice then rule out more pairs before the words are compared.
+The second search compares every notice with all windows of consecutive words, across line breaks, that are as long as the notice
+and a quarter more.  A window matches if it holds the share ``THRESHOLD`` of the notice's distinct words.  Words are ordered by how
+many documents hold them, rarest first.  A window can only match if it has one of the notice's first
+``n - ceil(THRESHOLD * n) + 1`` words, so only the surroundings of these words are joined with the notices and compared.
 
 A null text has no words.  Rows that repeat an id get the labels of all rows with that id.
 """
@@ -30,7 +30,7 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Label and wording of the notices that lines are compared with.
+#: Label and wording of the notices that passages are compared with.
 NOTICES = (
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("apache-2.0", "You may not use this file except in compliance with the License"),
@@ -81,65 +81,77 @@ def phrase_places(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     )
 
 
-def _notices() -> list[tuple[int, str, list[str]]]:
+def _notices() -> list[tuple[str, list[str], int]]:
+    """Label, distinct words and length in words of each notice."""
     import re
 
     fold = str.maketrans(UPPER, LOWER)
-    return [(i, label, sorted(set(re.findall(WORD, text.translate(fold))))) for i, (label, text) in enumerate(NOTICES)]
+    found = [(label, re.findall(WORD, text.translate(fold))) for label, text in NOTICES]
+    return [(label, sorted(set(ws)), len(ws)) for label, ws in found]
 
 
-def notice_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """``key, line, label, containment`` of every line that holds the share ``threshold`` of a notice's distinct words."""
+def notice_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """``key, label, containment`` for every place where a window of words holds the share ``threshold`` of a notice's words."""
     spark = docs.sparkSession
     notices = _notices()
-    vocabulary = sorted({w for _, _, ws in notices for w in ws})
+    vocabulary = sorted({w for _, ws, _ in notices for w in ws})
     known = F.array(*[F.lit(w) for w in vocabulary])
     # One row for each word of the notices: a table as small as their list.
     held = docs.select(F.explode(F.array_intersect(words(F.col(text)), known)).alias("word"))
     frequency = dict(held.groupBy("word").agg(F.count(F.lit(1))).collect())
     order = sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w))
     rows = []
-    for i, label, ws in notices:
+    for label, ws, length in notices:
         ranked = sorted(ws, key=order.index)
         need = math.ceil(threshold * len(ws) - 1e-9)
-        rows += [(w, i, label, ranked, need, at) for at, w in enumerate(ranked[: len(ws) - need + 1])]
-    prefixes = spark.createDataFrame(
-        rows, "word string, notice int, label string, words array<string>, need int, at int"
-    )
+        width = math.ceil(1.25 * length)
+        rows += [(w, label, ranked, need, width) for w in ranked[: len(ws) - need + 1]]
+    prefixes = spark.createDataFrame(rows, "word string, label string, words array<string>, need int, width int")
     first = sorted({r[0] for r in rows})
+    reach = max(r[4] for r in rows) - 1
     some = f"(?i)(?<!{WORD[:-1]})(" + "|".join(first) + f")(?!{WORD[:-1]})"
-    lines = (
-        docs.filter(F.col(text).rlike(some))
-        .select(F.col(key).alias("key"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "body"))
-        .filter(F.col("body").rlike(some))
-        .select("key", "line", F.array_distinct(words(F.col("body"))).alias("held"))
-        .select("*", F.explode(F.array_intersect("held", F.array(*[F.lit(w) for w in first]))).alias("word"))
-    )
-    shared = F.size(F.array_intersect("held", "words"))
+
+    def surroundings(tokens: Column) -> Column:
+        places = F.filter(F.transform(tokens, lambda w, i: F.when(w.isin(first), i)), lambda i: i.isNotNull())
+        return F.transform(
+            places,
+            lambda i: F.struct(
+                F.get(tokens, i).alias("word"),
+                F.least(i, F.lit(reach)).alias("at"),
+                F.slice(tokens, F.greatest(i - reach, F.lit(0)) + 1, F.least(i, F.lit(reach)) + reach + 1).alias("near"),
+            ),
+        )
+
+    def shared(start: Column) -> Column:
+        return F.size(F.array_intersect("words", F.slice("near", start + 1, F.col("width"))))
+
+    starts = F.sequence(F.greatest(F.col("at") - F.col("width") + 1, F.lit(0)), F.col("at"))
     return (
-        lines.join(F.broadcast(prefixes), "word")  # as many rows as the notices have words, at most
-        .filter(F.size("held") >= F.col("need"))
-        # Only the first shared word of a pair counts; from its place on, enough words must be left.
-        .filter(F.size(F.array_intersect(F.slice("words", F.lit(1), F.col("at")), "held")) == 0)
-        .filter(F.size("words") - F.col("at") >= F.col("need"))
-        .filter(shared >= F.col("need"))
-        .select("key", "line", "label", (shared / F.size("words")).alias("containment"))
+        docs.filter(F.col(text).rlike(some))
+        .select(F.col(key).alias("key"), F.explode(F.transform(F.array(words(F.col(text))), surroundings).getItem(0)).alias("place"))
+        .select("key", "place.*")
+        .join(F.broadcast(prefixes), "word")  # as many rows as the notices have words, at most
+        # Most surroundings hold too few words as a whole; only in the others are windows compared.
+        .filter(F.size(F.array_intersect("words", "near")) >= F.col("need"))
+        .withColumn("shared", F.array_max(F.transform(starts, shared)))
+        .filter(F.col("shared") >= F.col("need"))
+        .select("key", "label", (F.col("shared") / F.size("words")).alias("containment"))
     )
 
 
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row the phrases' places and the labels of phrases and notice lines.
+    """Per row the phrases' places and the labels of phrases and notices.
 
-    ``key, n_words, places, notice_labels, containment``; the last is that of the best line, 0 without one.
+    ``key, n_words, places, notice_labels, containment``; the last is that of the best passage, 0 without one.
     """
     hits = (
-        notice_lines(docs, key, text)
+        notice_passages(docs, key, text)
         .groupBy("key")
         .agg(F.collect_set("label").alias("notice_labels"), F.max("containment").alias("containment"))
     )
     return (
         phrase_places(docs, key, text)
-        .join(saved(hits, "license-lines"), "key", "left")
+        .join(saved(hits, "license-passages"), "key", "left")
         .withColumn("notice_labels", F.coalesce("notice_labels", F.array().cast("array<string>")))
         .withColumn("containment", F.coalesce("containment", F.lit(0.0)))
         .withColumnRenamed("key", key)

@@ -92,11 +92,12 @@ def license_row(text):
     starts = [i for i, _ in hits]
     base = sorted({label for _, label in hits})
     more, best = set(base), 0.0
-    for line in lowered.split("\n"):
-        held = set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", line))
-        for label, notice in licenses.NOTICES:
-            own = set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", notice.lower()))
-            share = len(own & held) / len(own)
+    for label, notice in licenses.NOTICES:
+        wording = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", notice.lower())
+        own, width = set(wording), -(-len(wording) * 5 // 4)
+        places = [i for i, w in enumerate(words) if w in own]
+        for i in places:
+            share = len(own & set(words[i : i + width])) / len(own)
             if share >= licenses.THRESHOLD:
                 more.add(label)
                 best = max(best, share)
@@ -116,3 +117,15 @@ def test_licenses_match_a_plain_comparison(spark, odd_folder, empty_folder, data
     for r in rows:
         assert tuple(r)[1:] == license_row(by_id[r["doc_id"]]), r
     assert queries.find_licenses(spark, empty_folder).count() == 0
+
+
+def test_notices_are_found_across_lines_but_not_in_scattered_words(spark):
+    wrapped = {
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted",
+        "gpl": "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU GPL",
+        "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0",
+    }
+    scattered = " ".join(f"{w} and so on and so forth" for w in wrapped["mpl-2.0"].split())
+    docs = spark.createDataFrame([*enumerate(f"x y\n{t}\nz" for t in wrapped.values()), (3, scattered)], "doc_id int, text string")
+    found = {r["doc_id"]: r["notice_labels"] for r in licenses.scan_licenses(docs).collect()}
+    assert found == {0: ["bsd"], 1: ["gpl"], 2: ["mpl-2.0"], 3: []}
