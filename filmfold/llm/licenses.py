@@ -1,9 +1,10 @@
 """License notices in texts: named phrases, and passages that hold most words of a known notice.
 
 The second search compares every notice with all windows of consecutive words, across line breaks, that are as long as the notice
-and a quarter more.  A window matches if it holds the share ``THRESHOLD`` of the notice's distinct words.  Words are ordered by how
-many documents hold them, rarest first.  A window can only match if it has one of the notice's first
-``n - ceil(THRESHOLD * n) + 1`` words, so only the surroundings of these words are joined with the notices and compared.
+and a quarter more.  A window matches if it holds the share ``THRESHOLD`` of the notice's distinct words, and all those that tell
+the notice from others.  Words are ordered by how many documents hold them, rarest first.  A window can only match if it has the
+rarest telling word or, for a notice without any, one of the notice's first ``n - ceil(THRESHOLD * n) + 1`` words.  So only the
+surroundings of these words are joined with the notices and compared.
 
 A null text has no words.  Rows that repeat an id get the labels of all rows with that id.
 """
@@ -30,18 +31,23 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Label and wording of the notices that passages are compared with.
+#: Label and wording of the notices that passages are compared with, and the words that tell them from other licenses' notices.
 NOTICES = (
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("apache-2.0", "You may not use this file except in compliance with the License"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU GPL"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache 2"),
+    ("apache-2.0", "You may not use this file except in compliance with the License", ""),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", ""),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License", "creative commons attribution"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", "cc nc"),
+    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3", "gnu general public 3"),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU GPL", "gpl"),
+    (
+        "gpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+        "gnu general public",
+    ),
+    ("mit", "Released under the MIT License", "mit"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ""),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla 2"),
 )
 
 
@@ -81,34 +87,37 @@ def phrase_places(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     )
 
 
-def _notices() -> list[tuple[str, list[str], int]]:
-    """Label, distinct words and length in words of each notice."""
+def _notices() -> list[tuple[str, list[str], int, list[str]]]:
+    """Label, distinct words, length in words and telling words of each notice."""
     import re
 
     fold = str.maketrans(UPPER, LOWER)
-    found = [(label, re.findall(WORD, text.translate(fold))) for label, text in NOTICES]
-    return [(label, sorted(set(ws)), len(ws)) for label, ws in found]
+    found = [(label, re.findall(WORD, text.translate(fold)), telling.split()) for label, text, telling in NOTICES]
+    return [(label, sorted(set(ws)), len(ws), telling) for label, ws, telling in found]
 
 
 def notice_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """``key, label, containment`` for every place where a window of words holds the share ``threshold`` of a notice's words."""
     spark = docs.sparkSession
     notices = _notices()
-    vocabulary = sorted({w for _, ws, _ in notices for w in ws})
+    vocabulary = sorted({w for _, ws, _, _ in notices for w in ws})
     known = F.array(*[F.lit(w) for w in vocabulary])
     # One row for each word of the notices: a table as small as their list.
     held = docs.select(F.explode(F.array_intersect(words(F.col(text)), known)).alias("word"))
     frequency = dict(held.groupBy("word").agg(F.count(F.lit(1))).collect())
     order = sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w))
     rows = []
-    for label, ws, length in notices:
+    for label, ws, length, telling in notices:
         ranked = sorted(ws, key=order.index)
         need = math.ceil(threshold * len(ws) - 1e-9)
         width = math.ceil(1.25 * length)
-        rows += [(w, label, ranked, need, width) for w in ranked[: len(ws) - need + 1]]
-    prefixes = spark.createDataFrame(rows, "word string, label string, words array<string>, need int, width int")
+        some = [w for w in ranked if w in telling][:1] or ranked[: len(ws) - need + 1]
+        rows += [(w, label, ranked, telling, need, width) for w in some]
+    prefixes = spark.createDataFrame(
+        rows, "word string, label string, words array<string>, telling array<string>, need int, width int"
+    )
     first = sorted({r[0] for r in rows})
-    reach = max(r[4] for r in rows) - 1
+    reach = max(r[5] for r in rows) - 1
     some = f"(?i)(?<!{WORD[:-1]})(" + "|".join(first) + f")(?!{WORD[:-1]})"
 
     def surroundings(tokens: Column) -> Column:
@@ -123,7 +132,8 @@ def notice_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", th
         )
 
     def shared(start: Column) -> Column:
-        return F.size(F.array_intersect("words", F.slice("near", start + 1, F.col("width"))))
+        window = F.slice("near", start + 1, F.col("width"))
+        return F.when(F.size(F.array_except("telling", window)) == 0, F.size(F.array_intersect("words", window))).otherwise(0)
 
     starts = F.sequence(F.greatest(F.col("at") - F.col("width") + 1, F.lit(0)), F.col("at"))
     return (
@@ -133,6 +143,7 @@ def notice_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", th
         .join(F.broadcast(prefixes), "word")  # as many rows as the notices have words, at most
         # Most surroundings hold too few words as a whole; only in the others are windows compared.
         .filter(F.size(F.array_intersect("words", "near")) >= F.col("need"))
+        .filter(F.size(F.array_except("telling", "near")) == 0)
         .withColumn("shared", F.array_max(F.transform(starts, shared)))
         .filter(F.col("shared") >= F.col("need"))
         .select("key", "label", (F.col("shared") / F.size("words")).alias("containment"))

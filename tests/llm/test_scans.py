@@ -92,12 +92,13 @@ def license_row(text):
     starts = [i for i, _ in hits]
     base = sorted({label for _, label in hits})
     more, best = set(base), 0.0
-    for label, notice in licenses.NOTICES:
+    for label, notice, telling in licenses.NOTICES:
         wording = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", notice.lower())
         own, width = set(wording), -(-len(wording) * 5 // 4)
         places = [i for i, w in enumerate(words) if w in own]
         for i in places:
-            share = len(own & set(words[i : i + width])) / len(own)
+            window = set(words[max(0, i - width + 1) : i + 1]), set(words[i : i + width])
+            share = max(len(own & w) * (set(telling.split()) <= w) for w in window) / len(own)
             if share >= licenses.THRESHOLD:
                 more.add(label)
                 best = max(best, share)
@@ -129,3 +130,18 @@ def test_notices_are_found_across_lines_but_not_in_scattered_words(spark):
     docs = spark.createDataFrame([*enumerate(f"x y\n{t}\nz" for t in wrapped.values()), (3, scattered)], "doc_id int, text string")
     found = {r["doc_id"]: r["notice_labels"] for r in licenses.scan_licenses(docs).collect()}
     assert found == {0: ["bsd"], 1: ["gpl"], 2: ["mpl-2.0"], 3: []}
+
+
+def test_a_notice_needs_the_words_that_tell_it_from_others(spark):
+    labels = {
+        "Released under the BSD License": [],
+        "Released under the Apache License": [],
+        "Released under the MIT License": ["mit"],
+        "Licensed under CC BY 4.0": [],
+        "Licensed under CC BY-NC 4.0": ["cc-by-nc"],
+        "This work is licensed under the GNU General Public License, version 2": [],
+        "free software: you can redistribute it and/or modify it under the terms of the GNU General Public License": ["gpl"],
+    }
+    docs = spark.createDataFrame(list(enumerate(labels)), "doc_id int, text string")
+    found = {r["doc_id"]: r["notice_labels"] for r in licenses.scan_licenses(docs).collect()}
+    assert found == dict(enumerate(labels.values()))
