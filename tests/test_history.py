@@ -1,6 +1,6 @@
 import datetime as dt
 
-from conftest import landed, movie
+from landed_records import landed, movie
 
 from filmfold.operators import history, ingest, nested, serving
 from filmfold.operators.records import parse_records

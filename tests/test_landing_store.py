@@ -1,7 +1,7 @@
 import datetime as dt
 import json
 
-from conftest import landed, movie
+from landed_records import landed, movie
 
 from filmfold.plans import landing
 from filmfold.plans.store import LayerStore

@@ -1,4 +1,4 @@
-from conftest import landed, movie
+from landed_records import landed, movie
 
 from filmfold.operators import nested
 from filmfold.operators.records import parse_records

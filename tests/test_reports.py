@@ -1,5 +1,5 @@
 import pytest
-from conftest import landed, movie
+from landed_records import landed, movie
 
 from filmfold.operators import features, raw
 from filmfold.operators.records import parse_records
