@@ -1,5 +1,7 @@
 import hashlib
 
+from pyspark.sql import functions as F
+
 from filmfold.llm import merkle
 
 
@@ -64,13 +66,13 @@ def test_trees_of_all_heights(spark):
 
 def test_odd_rows(spark, odd_docs, no_docs):
     docs = odd_docs.withColumnRenamed("size", "n_chars").withColumn("root", odd_docs.text)
-    nameless = docs.limit(1).selectExpr("null doc_id", "text", "lang", "source", "n_chars", "findings", "root")
+    nameless = docs.filter("doc_id = 20").selectExpr("null doc_id", "text", "lang", "source", "n_chars", "findings", "root")
     check(docs.union(nameless))
     assert merkle.manifest(docs.limit(0)).count() == 0
 
 
 def test_a_changed_row_does_not_lead_to_the_root(spark):
     docs = made(spark, [("a", 40), ("b", 2)])
-    forged = merkle.digest_of(docs.doc_id, docs.source, docs.lang, docs.n_chars, docs.text + "!")
+    forged = merkle.digest_of(docs.doc_id, docs.source, docs.lang, docs.n_chars, F.concat(docs.text, F.lit("!")))
     out = merkle.manifest(docs, also=forged)
     assert out.filter(merkle.folded(out.also, out.proof) == out.root).count() == 0
