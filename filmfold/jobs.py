@@ -366,10 +366,10 @@ def resume_ingest(
 # ------------------------------------------------------------------ model inputs and labels
 
 
-def _learning(spark: SparkSession, folder: str):
+def _learning(spark: SparkSession, folder: str, store: LayerStore | None = None):
     from filmfold.plans.learn import Learning
 
-    return Learning(Catalogue(spark, folder))
+    return Learning(Catalogue(spark, folder), store)
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -506,27 +506,34 @@ def revenue_tier_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return _learning(spark, folder).revenue_tier_classifier()
 
 
-def train_engagement(spark: SparkSession, folder: str) -> DataFrame:
+def train_engagement(spark: SparkSession, folder: str, store: LayerStore | None = None) -> DataFrame:
     """Fit, save and compare the three engagement models; their test predictions."""
-    learning = _learning(spark, folder)
+    learning = _learning(spark, folder, store)
     learning.save_engagement()
     return learning.engagement_predictions()
 
 
-def train_genre(spark: SparkSession, folder: str) -> DataFrame:
+def train_genre(spark: SparkSession, folder: str, store: LayerStore | None = None) -> DataFrame:
     """Fit and save the per-genre models; actual and predicted per test movie and genre."""
-    learning = _learning(spark, folder)
+    learning = _learning(spark, folder, store)
     learning.save_genre()
     return learning.genre_long()
 
 
-def train_revenue_tier(spark: SparkSession, folder: str) -> DataFrame:
+def train_revenue_tier(spark: SparkSession, folder: str, store: LayerStore | None = None) -> DataFrame:
     """Fit and save the revenue-tier forest; label and prediction per test movie."""
-    learning = _learning(spark, folder)
+    learning = _learning(spark, folder, store)
     learning.save_revenue_tier()
     return learning.revenue_tier_predictions()
 
 
+def score_catalogue(spark: SparkSession, folder: str, store: LayerStore | None = None) -> DataFrame:
+    """Every gold movie scored by the models that the store holds; a store without models has them trained first."""
+    from filmfold.plans.score import score_catalogue as score
+
+    return score(Catalogue(spark, folder), store or _store(spark))
+
+
 # ------------------------------------------------------------------ written layers and incremental silver
 
 

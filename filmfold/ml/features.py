@@ -2,18 +2,11 @@
 
 Long-format operators (one row per movie and term) stay distributed end to end:
 document frequencies are a ``groupBy(term)``, the per-movie norm a window over
-one movie's terms.  The MLlib transform (``feature_model``) holds the
-vocabulary and the idf weights, which are model state the size of the
-vocabulary, exactly as ``CountVectorizer`` would hold them.
+one movie's terms.  ``filmfold.ml.transform`` groups them into vectors.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer, VectorAssembler
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,42 +111,14 @@ def model_features(movies: DataFrame, text_col: str = "search_text") -> DataFram
     )
 
 
-def train_test_split(movies: DataFrame, share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
-    """(id, is_test): test when the seeded hash of id falls in the lowest ``share`` of 32-bit values."""
-    return movies.select("id", (seeded_hash(F.col("id"), seed) < F.lit(int(share * 2**32))).alias("is_test"))
-
-
-# ---------------------------------------------------------------- MLlib transform
-
+def is_test(share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> Column:
+    """True when the seeded hash of id falls in the lowest ``share`` of 32-bit values."""
+    return (seeded_hash(F.col("id"), seed) < F.lit(int(share * 2**32))).alias("is_test")
 
-def feature_model(train: DataFrame, text_col: str = "search_text") -> PipelineModel:
-    """A fitted transform from (text, numerics) to a sparse ``features`` vector, fitted on ``train``.
 
-    The vocabulary is ordered by df descending then term; idf uses n and df of
-    the training rows; numerics are z-scored with training statistics.
-    """
-    vocab = vocabulary(train, text_col)
-    rows = vocab.orderBy("index").select("term", "df").collect()  # model state: one entry per term
-    n = train.count()
-    terms = [r["term"] for r in rows]
-    idf = [math.log((1.0 + n) / (1.0 + r["df"])) + 1.0 for r in rows]
-    stats = numeric_stats(train)
-    z_sql = ", ".join(
-        f"(coalesce(CAST({c} AS DOUBLE), 0D) - ({m!r})) / ({s!r}) AS {c}_z" for c, (m, s) in stats.items()
-    )
-    pattern = TOKEN_PATTERN.replace("\\", "\\\\")
-    prepare = SQLTransformer(
-        statement=f"SELECT *, regexp_extract_all(lower({text_col}), '{pattern}', 0) AS _tokens, {z_sql} FROM __THIS__"
-    )
-    if not terms:
-        terms, idf = ["_"], [0.0]
-    counts = CountVectorizerModel.from_vocabulary(terms, inputCol="_tokens", outputCol="_tf")
-    weigh = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_tf", outputCol="_tfidf")
-    norm = Normalizer(p=2.0, inputCol="_tfidf", outputCol="_text")
-    assemble = VectorAssembler(
-        inputCols=["_text"] + [f"{c}_z" for c in NUMERIC_FEATURES], outputCol="features"
-    )
-    return PipelineModel(stages=[prepare, counts, weigh, norm, assemble])
+def train_test_split(movies: DataFrame, share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
+    """(id, is_test) of every movie."""
+    return movies.select("id", is_test(share, seed))
 
 
 def text_without_genres(keywords_text: str = "keywords_text") -> Column:

@@ -7,7 +7,6 @@ and applied to all rows, and every fit reads the cached featurised rows.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.ml.functions import vector_to_array
@@ -18,37 +17,42 @@ from filmfold.ml import features as MF
 from filmfold.ml import labels as ML
 from filmfold.ml import metrics as MM
 from filmfold.ml import train as MT
+from filmfold.ml.transform import FeatureTransform
 from filmfold.functions.quantiles import column_quantiles
 from filmfold.operators.features import with_entity_text
 from filmfold.plans.catalogue import Catalogue
+from filmfold.plans.store import LayerStore
 from filmfold.session import fresh_folder, materialize, work_root
 
-
+ENGAGEMENT = "models-engagement"
+GENRE = "models-genre"
+REVENUE_TIER = "models-revenue-tier"
 ROWS_PER_PARTITION = 100_000
 
 
 class Learning:
     """Labelled and featurised frames of one catalogue, built once and shared by the model jobs."""
 
-    def __init__(self, catalogue: Catalogue, store: str | None = None) -> None:
+    def __init__(self, catalogue: Catalogue, store: LayerStore | None = None) -> None:
         self.cat = catalogue
         self.spark = catalogue.spark
-        self.store = store
+        self.store = store or LayerStore(self.spark, fresh_folder(work_root(self.spark), "models"))
+
+    # -------------------------------------------------------------- rows
+    @cached_property
+    def inputs(self) -> DataFrame:
+        """Per movie its split flag and all that a model reads of it."""
+        named = with_entity_text(self.cat.gold_movies, self.cat.children["genres"], self.cat.children["keywords"])
+        without = MF.text_without_genres("keywords_text").alias("text_no_genres")
+        return materialize(named.select("id", MF.is_test(), "search_text", without, *MF.NUMERIC_FEATURES))
 
-    # -------------------------------------------------------------- labelled rows
     @cached_property
     def labelled(self) -> DataFrame:
         gold = self.cat.gold_movies
-        eng = ML.engagement_label(gold).select("id", F.col("label").alias("engagement"))
-        split = MF.train_test_split(gold)
-        tier = ML.revenue_tier_label(gold).select("id", F.col("label").alias("tier"))
-        no_genre_text = with_entity_text(
-            gold.select("id", "overview", "tagline"), self.cat.children["genres"], self.cat.children["keywords"]
-        ).select("id", MF.text_without_genres("keywords_text").alias("text_no_genres"))
+        eng = ML.engagement_label(gold.select("id", "vote_count", "revenue_tier")).select("id", F.col("label").alias("engagement"))
+        tier = gold.select("id", ML.tier_ordinal("revenue_tier").alias("tier"))
         hot = ML.genre_multi_hot(gold, self.cat.children["genres"], self.classes).select("id", "labels")
-        base = gold.select("id", "search_text", "runtime", "popularity", "release_year", "vote_average", "budget_tier")
-        out = base.join(eng, "id").join(split, "id").join(tier, "id").join(no_genre_text, "id").join(hot, "id")
-        return materialize(out)
+        return materialize(self.inputs.join(eng, "id").join(tier, "id").join(hot, "id"))
 
     @cached_property
     def classes(self) -> list[str]:
@@ -62,25 +66,27 @@ class Learning:
     def test_rows(self) -> DataFrame:
         return self.labelled.filter(F.col("is_test"))
 
-    def featurised(self, text_col: str = "search_text"):
-        """(fitted transform, featurised labelled rows) with the transform fitted on training rows."""
-        key = f"_feat_{text_col}"
-        if key not in self.__dict__:
-            model = MF.feature_model(self.train_rows, text_col=text_col)
-            rows = self.labelled.count()
+    def featurised(self, text_col: str = "search_text") -> tuple[FeatureTransform, DataFrame]:
+        """(fitted transform, labelled rows with features), with the transform fitted on training rows."""
+        if text_col not in self._featurised:
+            model = FeatureTransform.fit(self.train_rows, text_col)
+            rows = model.transform(self.labelled, text_col).drop("search_text", "text_no_genres")
             # Iterative fits run one job per iteration: size partitions to the rows, not the cluster.
-            parts = max(1, -(-rows // ROWS_PER_PARTITION))
-            featured = model.transform(self.labelled).drop("_tokens", "_tf", "_tfidf", "_text")
-            frame = materialize(featured.repartition(parts, "id").sortWithinPartitions("id"))
-            self.__dict__[key] = (model, frame)
-        return self.__dict__[key]
+            parts = max(1, -(-self.labelled.count() // ROWS_PER_PARTITION))
+            self._featurised[text_col] = model, materialize(rows.repartition(parts, "id").sortWithinPartitions("id"))
+        return self._featurised[text_col]
+
+    @cached_property
+    def _featurised(self) -> dict[str, tuple[FeatureTransform, DataFrame]]:
+        return {}
 
     # -------------------------------------------------------------- engagement
+    @cached_property
     def _engagement_train(self) -> tuple[DataFrame, int]:
         _, frame = self.featurised()
         train = frame.filter(~F.col("is_test")).withColumn("label", F.col("engagement").cast("double"))
-        weighted = ML.balanced_weights(train, "label", k=2)
-        return materialize(weighted), weighted.count()
+        weighted = materialize(ML.balanced_weights(train, "label", k=2))
+        return weighted, weighted.count()
 
     def _engagement_test(self) -> DataFrame:
         _, frame = self.featurised()
@@ -88,22 +94,22 @@ class Learning:
 
     @cached_property
     def logreg(self):
-        train, n = self._engagement_train()
+        train, n = self._engagement_train
         return MT.logistic(n).fit(train)
 
     @cached_property
     def forest(self):
-        train, _ = self._engagement_train()
+        train, _ = self._engagement_train
         return MT.forest().fit(train)
 
     @cached_property
     def svm(self):
-        train, n = self._engagement_train()
+        train, n = self._engagement_train
         return MT.svm(n).fit(train)
 
     @cached_property
     def platt(self) -> tuple[float, float]:
-        train, n = self._engagement_train()
+        train, n = self._engagement_train
         return MT.platt_scaling(train, n)
 
     def engagement_logreg(self) -> DataFrame:
@@ -142,20 +148,7 @@ class Learning:
 
     def genre_classifier(self) -> DataFrame:
         _, frame = self.featurised("text_no_genres")
-        test = frame.filter(F.col("is_test")).select("id", "features")
-        cols = []
-        # Each per-genre model adds its own output columns to the same frame: one linear plan, no joins.
-        for i, (kind, m) in enumerate(self.genre_models):
-            if kind == "constant":
-                cols.append(F.lit(m).cast("int"))
-                continue
-            scorer = m.copy()
-            scorer.setProbabilityCol(f"_prob{i}").setRawPredictionCol(f"_raw{i}").setPredictionCol(f"_pred{i}")
-            test = scorer.transform(test).drop(f"_raw{i}", f"_pred{i}")
-            cols.append((vector_to_array(F.col(f"_prob{i}"))[1] > 0.5).cast("int"))
-        classes = F.array(*[F.lit(c) for c in self.classes]) if self.classes else F.array().cast("array<string>")
-        predicted = F.array(*cols) if cols else F.array().cast("array<int>")
-        return test.select("id", classes.alias("classes"), predicted.alias("predicted"))
+        return predicted_genres(frame.filter(F.col("is_test")), self.classes, self.genre_models)
 
     def genre_long(self) -> DataFrame:
         pred = self.genre_classifier()
@@ -184,53 +177,74 @@ class Learning:
         )
 
     # -------------------------------------------------------------- saving
-    def _folder(self, kind: str) -> str:
-        return fresh_folder(self.store or work_root(self.spark), kind)
-
     def save_engagement(self) -> str:
-        out = self._folder("models-engagement")
+        out = self.store.new_folder(ENGAGEMENT)
         feat, _ = self.featurised()
-        feat.save(os.path.join(out, "features"))
-        self.logreg.save(os.path.join(out, "logreg"))
-        self.forest.save(os.path.join(out, "forest"))
-        self.svm.save(os.path.join(out, "svm"))
-        a, b = self.platt
-        self.spark.createDataFrame([(a, b)], "a double, b double").write.parquet(os.path.join(out, "platt"))
+        feat.save(f"{out}/features")
+        self.logreg.save(f"{out}/logreg")
+        self.forest.save(f"{out}/forest")
+        self.svm.save(f"{out}/svm")
         pred = self.engagement_predictions().join(self.test_rows.select("id", F.col("engagement").alias("label")), "id")
-        MM.model_comparison(pred).write.parquet(os.path.join(out, "model_comparison"))
-        for m in ("logreg", "forest", "svm"):
-            MM.confusion_matrix(pred.filter(F.col("model") == m)).write.parquet(os.path.join(out, f"confusion_{m}"))
+        tables = {f"confusion_{m}": MM.confusion_matrix(pred.filter(F.col("model") == m)) for m in ("logreg", "forest", "svm")}
+        tables["platt"] = self.spark.createDataFrame([self.platt], "a double, b double")
+        self.store.write_tables(out, {"model_comparison": MM.model_comparison(pred), **tables})
+        self.store.commit(ENGAGEMENT, out)
         return out
 
     def save_genre(self) -> str:
-        out = self._folder("models-genre")
+        out = self.store.new_folder(GENRE)
         feat, _ = self.featurised("text_no_genres")
-        feat.save(os.path.join(out, "features"))
-        for i, (kind, m) in enumerate(self.genre_models):
+        feat.save(f"{out}/features")
+        rows = []
+        for i, (name, (kind, m)) in enumerate(zip(self.classes, self.genre_models, strict=True)):
             if kind == "model":
-                m.save(os.path.join(out, f"class_{i:03d}"))
-        self.spark.createDataFrame(
-            [(i, c, kind, m if kind == "constant" else None) for i, (c, (kind, m)) in enumerate(zip(self.classes, self.genre_models))],
-            "index int, genre string, kind string, constant int",
-        ).write.parquet(os.path.join(out, "classes"))
-        MM.multilabel_f1(self.genre_long()).write.parquet(os.path.join(out, "multilabel_f1"))
+                m.save(f"{out}/class_{i:03d}")
+            rows.append((i, name, kind, m if kind == "constant" else None))
+        classes = self.spark.createDataFrame(rows, "index int, genre string, kind string, constant int")
+        self.store.write_tables(out, {"classes": classes, "multilabel_f1": MM.multilabel_f1(self.genre_long())})
+        self.store.commit(GENRE, out)
         return out
 
     def save_revenue_tier(self) -> str:
-        out = self._folder("models-revenue-tier")
+        out = self.store.new_folder(REVENUE_TIER)
         feat, _ = self.featurised()
-        feat.save(os.path.join(out, "features"))
-        self.tier_forest.save(os.path.join(out, "forest"))
+        feat.save(f"{out}/features")
+        self.tier_forest.save(f"{out}/forest")
         pred = self.revenue_tier_predictions()
-        MM.confusion_matrix(pred, classes=list(range(5))).write.parquet(os.path.join(out, "confusion"))
-        MM.weighted_metrics(pred).write.parquet(os.path.join(out, "weighted_metrics"))
-        MM.classification_report(pred).write.parquet(os.path.join(out, "classification_report"))
-        eng = ML.engagement_label(self.cat.gold_movies)
-        tier = ML.revenue_tier_label(self.cat.gold_movies)
-        ML.label_distribution(eng, tier).write.parquet(os.path.join(out, "label_distribution"))
+        gold = self.cat.gold_movies
+        tables = {
+            "confusion": MM.confusion_matrix(pred, classes=list(range(5))),
+            "weighted_metrics": MM.weighted_metrics(pred),
+            "classification_report": MM.classification_report(pred),
+            "label_distribution": ML.label_distribution(ML.engagement_label(gold), ML.revenue_tier_label(gold)),
+        }
+        self.store.write_tables(out, tables)
+        self.store.commit(REVENUE_TIER, out)
         return out
 
 
+def predicted_genres(rows: DataFrame, classes: list[str], models: list) -> DataFrame:
+    """``id, classes, predicted``: for each class whether its own model takes the movie for a member."""
+    out, cols = rows.select("id", "features"), []
+    # Each model adds its own output column to the same frame: one linear plan, no joins.
+    for i, (kind, m) in enumerate(models):
+        if kind == "constant":
+            cols.append(F.lit(m).cast("int"))
+            continue
+        out = scored(out, m, f"_{i}").drop(f"_raw_{i}", f"_class_{i}")
+        cols.append((vector_to_array(F.col(f"_probability_{i}"))[1] > 0.5).cast("int"))
+    names = F.array(*[F.lit(c) for c in classes]) if classes else F.array().cast("array<string>")
+    return out.select("id", names.alias("classes"), (F.array(*cols) if cols else F.array().cast("array<int>")).alias("predicted"))
+
+
+def scored(rows: DataFrame, model, suffix: str) -> DataFrame:
+    """``rows`` with a classifier's output in columns of its own: ``_raw``, ``_class`` and, if it has one, ``_probability``."""
+    scorer = model.copy().setRawPredictionCol(f"_raw{suffix}").setPredictionCol(f"_class{suffix}")
+    if scorer.hasParam("probabilityCol"):
+        scorer.setProbabilityCol(f"_probability{suffix}")
+    return scorer.transform(rows)
+
+
 # ------------------------------------------------------------------ rule-based predictions
 
 
