@@ -557,18 +557,23 @@ def build_gold(spark: SparkSession, folder: str) -> DataFrame:
     return layers.build_gold(spark, folder, _store(spark))
 
 
-def serve_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    """Write silver, gold and the served documents with their answers; the documents read back."""
+def serve_catalogue(
+    spark: SparkSession, folder: str, store: LayerStore | None = None, append: bool = False
+) -> DataFrame:
+    """Write the served documents with their answers, replacing those in the store or adding to them; all documents read back.
+
+    A store without a gold layer gets one first.
+    """
     from filmfold.plans import layers
 
-    return layers.serve_catalogue(spark, folder, _store(spark))
+    return layers.serve_catalogue(spark, folder, store or _store(spark), append)
 
 
-def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def full_refresh(spark: SparkSession, folder: str, store: LayerStore | None = None) -> DataFrame:
     """Raw documents to served documents in one job; the documents read back."""
     from filmfold.plans import layers
 
-    return layers.full_refresh(spark, folder, _store(spark))
+    return layers.full_refresh(spark, folder, store or _store(spark))
 
 
 def explore_catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -578,39 +583,31 @@ def explore_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return layers.explore_catalogue(spark, folder, _store(spark))
 
 
-def upsert_silver_movies(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_silver_movies(spark: SparkSession, folder: str, store: LayerStore | None = None) -> DataFrame:
     """Merge each run's documents into stored silver state in run order; the final movies table."""
     from filmfold.plans.incremental import upsert_silver_movies as upsert
-    from filmfold.sources import landing
 
-    return upsert(spark, landing.movie_files(spark, folder), landing.ingest_runs(spark, folder), _store(spark))
+    return upsert(spark, landing.movie_files(spark, folder), store or _store(spark))
 
 
-def _streamed(spark: SparkSession, folder: str):
-    import os
-
+def _streamed(spark: SparkSession, folder: str, store: LayerStore | None):
+    """The silver state after all that has landed; a store that lasts goes on from what earlier calls read."""
     from filmfold.streaming.landing import run_silver_stream
 
-    store = _store(spark)
-    return run_silver_stream(spark, folder, store, os.path.join(store.root, "_stream"))
+    store = store or _store(spark)
+    return run_silver_stream(spark, folder, store, f"{store.root}/_stream")
 
 
-def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def stream_quarantine(spark: SparkSession, folder: str, store: LayerStore | None = None) -> DataFrame:
     """Quarantine kept current from the landing table read as a stream."""
-    from filmfold.streaming import landing as streams
+    return _streamed(spark, folder, store).quarantine()
 
-    return streams.stream_quarantine(_streamed(spark, folder))
 
-
-def stream_silver_movies(spark: SparkSession, folder: str) -> DataFrame:
+def stream_silver_movies(spark: SparkSession, folder: str, store: LayerStore | None = None) -> DataFrame:
     """Silver movies kept current from the landing table read as a stream."""
-    from filmfold.streaming import landing as streams
-
-    return streams.stream_silver_movies(_streamed(spark, folder))
+    return _streamed(spark, folder, store).movies()
 
 
-def stream_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_genre_counts(spark: SparkSession, folder: str, store: LayerStore | None = None) -> DataFrame:
     """Genre child-row counts kept current from the landing table read as a stream."""
-    from filmfold.streaming import landing as streams
-
-    return streams.stream_genre_counts(_streamed(spark, folder))
+    return _streamed(spark, folder, store).genre_counts()

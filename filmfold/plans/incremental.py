@@ -10,16 +10,22 @@ any way or be replayed: the state after all rows equals the batch build, and
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filmfold.operators import clean, nested, raw
+from filmfold.functions import jsonvalue as J
+from filmfold.operators import clean, nested, raw, stats
 from filmfold.operators.records import SCALAR_FIELDS, objects, parse_records
+from filmfold.plans.catalogue import spread
 from filmfold.plans.store import LayerStore
+from filmfold.session import materialize
+from filmfold.sources.landing import MOVIE_FILES_SCHEMA
 
 STATE = "silver-state"
+BAD = "silver-quarantine"
+BUCKETS = 16
 _VALUE_FIELDS = [c for c in SCALAR_FIELDS + clean.DERIVED_FIELDS if c != "id"]
 
 
@@ -87,66 +93,124 @@ def child_from_state(state: DataFrame, spec: nested.ChildSpec) -> DataFrame:
 
 
 class SilverState:
-    """Stored merge state of the silver tables, one committed version per merge."""
+    """Stored merge state of the silver tables, in buckets by movie id that each have their own current version.
 
-    def __init__(self, spark: SparkSession, store: LayerStore) -> None:
+    A merge reads and writes only the buckets that its batch touches.  A map names the folder that holds each bucket's current
+    version; committing a new map makes a merge visible, so one that fails changes nothing and may be repeated.  The quarantine only
+    grows.  ``buckets`` counts for a new state; one that exists keeps its own number.
+    """
+
+    def __init__(self, spark: SparkSession, store: LayerStore, buckets: int = BUCKETS) -> None:
         self.spark = spark
         self.store = store
-        self._folder: str | None = None
+        self._buckets = buckets
+
+    # -------------------------------------------------------------- reading
+    @cached_property
+    def _templates(self) -> dict[str, DataFrame]:
+        """Empty tables of the state."""
+        none = parse_records(self.spark.createDataFrame([], MOVIE_FILES_SCHEMA))
+        return {"movies": movie_state(none), "children": child_state(none), "quarantine": raw.corrupt_records(none)}
+
+    @cached_property
+    def _current(self) -> tuple[str | None, dict[tuple[str, int], str]]:
+        """The folder of the last merge and its map; looked up once, then kept from each merge."""
+        folder = self.store.current(STATE)
+        if folder is None:
+            return None, {}
+        rows = self.spark.read.parquet(f"{folder}/map").collect()  # at most two for each bucket
+        self._buckets = rows[0]["of"]
+        return folder, {(r["table"], r["bucket"]): r["folder"] for r in rows}
+
+    def versions(self) -> dict[tuple[str, int], str]:
+        """The folder of each table's buckets that have rows."""
+        return self._current[1]
+
+    def _read(self, table: str, versions: dict[tuple[str, int], str], only: set[int] | None = None) -> DataFrame:
+        """The current rows of a table, or those of some buckets."""
+        wanted = [(b, folder) for (name, b), folder in versions.items() if name == table and (only is None or b in only)]
+        if not wanted:
+            return self._templates[table]
+        paths = [f"{folder}/{table}/bucket={b}" for b, folder in wanted]
+        return self.spark.read.schema(self._templates[table].schema).parquet(*paths)
 
-    def folder(self) -> str | None:
-        """The current state folder; looked up in the commit log once, then kept from each publish."""
-        if self._folder is None:
-            self._folder = self.store.current(STATE)
-        return self._folder
+    def movies(self) -> DataFrame:
+        return movies_from_state(self._read("movies", self.versions()))
 
-    def _read(self, table: str) -> DataFrame:
-        folder = self.folder()
-        if folder is None:
-            raise FileNotFoundError(f"no committed {STATE} under {self.store.root}")
-        return self.spark.read.parquet(f"{folder}/{table}")
+    def child(self, table: str) -> DataFrame:
+        return child_from_state(self._read("children", self.versions()), nested.CHILD_BY_TABLE[table])
 
-    def _empty(self, records_schema_source: DataFrame) -> dict[str, DataFrame]:
-        empty = records_schema_source.limit(0)
-        return {"movies": movie_state(empty), "children": child_state(empty), "quarantine": raw.corrupt_records(empty)}
+    def quarantine(self) -> DataFrame:
+        if self.store.current(BAD) is None:
+            return self._templates["quarantine"]
+        return self.store.read(BAD, "files")
 
-    def tables(self, template: DataFrame) -> dict[str, DataFrame]:
-        if self.folder() is None:
-            return self._empty(template)
-        return {n: self._read(n) for n in ("movies", "children", "quarantine")}
+    def genre_counts(self) -> DataFrame:
+        """Child rows of each genre name, as the last merge left them."""
+        folder = self._current[0]
+        if folder is None:
+            return stats.genre_counts(child_from_state(self._templates["children"], nested.CHILD_BY_TABLE["genres"]))
+        return self.spark.read.schema("genre_name string, n_rows bigint").parquet(f"{folder}/genre_counts")
 
+    # -------------------------------------------------------------- merging
     def merge(self, batch_files: DataFrame) -> None:
-        """Merge one batch of landed rows (any order, repeats allowed) and commit the new state."""
-        records = parse_records(batch_files)
-        old = self.tables(records)
+        """Merge one batch of landed rows (any order, repeats allowed)."""
+        self.merge_records(materialize(parse_records(batch_files)))
+
+    def merge_records(self, records: DataFrame) -> None:
+        """Merge parsed records, which are read several times, and commit what they change."""
+        versions = dict(self.versions())
+        bucket = lambda column: F.pmod(F.xxhash64(column), F.lit(self._buckets)).cast("int")
+        valid = F.col("kind") == J.KIND_OBJECT
+        nests = reduce(lambda a, b: a | b, [F.coalesce(F.size(spec.array) > 0, F.lit(False)) for spec in nested.CHILDREN])
+        batch = (
+            records.groupBy(F.when(valid & F.col("id").isNotNull(), bucket("id")).alias("bucket"))
+            .agg(F.bool_or(nests).alias("nests"), F.bool_or(~valid).alias("corrupt"))
+            .collect()  # a row for each bucket
+        )
+        if any(r["corrupt"] for r in batch):
+            known = self.quarantine().select("path")
+            self.store.append(BAD, "files", raw.corrupt_records(records).join(known, "path", "left_anti"))
+        touched = {r["bucket"] for r in batch if r["bucket"] is not None}
+        if not touched:
+            return
+
+        old = {table: self._read(table, versions, touched) for table in ("movies", "children")}
         new = {
-            "movies": merge_movie_state(old["movies"], movie_state(records)),
-            "children": merge_child_state(old["children"], child_state(records)),
+            "movies": merge_movie_state(old["movies"], movie_state(records)).withColumn("bucket", bucket("id")),
+            "children": merge_child_state(old["children"], child_state(records)).withColumn("bucket", bucket("movie_id")),
         }
-        fresh_bad = raw.corrupt_records(records).join(old["quarantine"].select("path"), "path", "left_anti")
-        new["quarantine"] = old["quarantine"].unionByName(fresh_bad)
-        self._folder = self.store.publish(STATE, new)
-
-    def movies(self) -> DataFrame:
-        return movies_from_state(self._read("movies"))
-
-    def child(self, table: str) -> DataFrame:
-        spec = nested.CHILD_BY_TABLE[table]
-        return child_from_state(self._read("children"), spec)
+        folder = self.store.new_folder(STATE)
+        for table, rows in new.items():
+            rows.repartition("bucket").write.partitionBy("bucket").parquet(f"{folder}/{table}")
+        nesting = {r["bucket"] for r in batch if r["nests"]} | {b for table, b in versions if table == "children"}
+        versions |= {("movies", b): folder for b in touched} | {("children", b): folder for b in touched & nesting}
+        counts = self._changed_counts(old["children"], self._read("children", versions, touched))
+        current = [(table, b, self._buckets, at) for (table, b), at in versions.items()]
+        named = self.spark.createDataFrame(current, "table string, bucket int, of int, folder string").coalesce(1)
+        self.store.write_tables(folder, {"genre_counts": counts, "map": named})
+        self.store.commit(STATE, folder)
+        self._current = folder, versions
+
+    def _changed_counts(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """The stored genre counts with what a merge adds to some buckets and takes away from them."""
+        per_name = lambda rows, sign: rows.filter("kind = 'genres' and name is not null").select(
+            F.col("name").alias("genre_name"), F.lit(sign).cast("bigint").alias("n_rows")
+        )
+        changed = self.genre_counts().unionByName(per_name(after, 1)).unionByName(per_name(before, -1))
+        return changed.groupBy("genre_name").agg(F.sum("n_rows").alias("n_rows")).filter("n_rows > 0").coalesce(1)
 
-    def quarantine(self) -> DataFrame:
-        return self._read("quarantine")
 
+def upsert_silver_movies(spark: SparkSession, movie_files: DataFrame, store: LayerStore) -> DataFrame:
+    """Apply each run's landed rows in run_id order as one merge; returns the movies table after the last.
 
-def upsert_silver_movies(
-    spark: SparkSession, movie_files: DataFrame, ingest_runs: DataFrame, store: LayerStore
-) -> DataFrame:
-    """Apply each run's landed rows in run_id order as one merge; returns the movies table after the last."""
+    All documents are parsed once, into a folder for each run.
+    """
     state = SilverState(spark, store)
-    run_ids = [r[0] for r in ingest_runs.select("run_id").orderBy("run_id").collect()]  # the run list
-    landed = [r[0] for r in movie_files.select("run_id").distinct().collect()]
-    for run_id in sorted(set(run_ids) | set(landed)):
-        state.merge(movie_files.filter(F.col("run_id") == run_id))
-    if state.folder() is None:
-        return movies_from_state(movie_state(parse_records(movie_files.limit(0))))
+    folder = store.new_folder("parsed-runs")
+    records = parse_records(spread(movie_files))
+    records.withColumn("_run", F.col("run_id")).write.partitionBy("_run").parquet(folder)
+    parsed = spark.read.schema(records.schema.add("_run", "long")).parquet(folder)
+    for (run_id,) in parsed.select("_run").distinct().orderBy("_run").collect():  # the list of runs
+        state.merge_records(parsed.filter(F.col("_run") == run_id).drop("_run"))
     return state.movies()

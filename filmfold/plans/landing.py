@@ -14,11 +14,13 @@ from filmfold.functions import jsonvalue as J
 from filmfold.operators import ingest
 from filmfold.plans.catalogue import spread
 from filmfold.plans.store import LayerStore
+from filmfold.session import materialize
 from filmfold.sources.landing import file_movie_id
 
 RAW = "raw"
 MANIFEST = "landing-manifest"
 ENDED = "ended-runs"
+RESUMED = "resumed-files"
 QUARANTINE = "quarantine"
 
 
@@ -75,21 +77,32 @@ def ingest_runs(
     return written
 
 
+def _files_seen(movie_files: DataFrame, store: LayerStore) -> DataFrame:
+    """``path, run_id`` of all that has landed: the given files and what the store holds."""
+    seen = movie_files.select("path", "run_id")
+    for layer, table in ((RAW, "records"), (RESUMED, "files")):
+        if store.current(layer) is not None:
+            seen = seen.unionByName(store.read(layer, table).select("path", "run_id"))
+    return seen
+
+
 def resume_run(
     runs: DataFrame, listing: DataFrame, movie_files: DataFrame, store: LayerStore, fetched: DataFrame | None = None
 ) -> DataFrame:
     """Land what was ``fetched`` for the interrupted run, and return the titles that it still has to fetch.
 
-    ``fetched`` has the columns of ``movie_files``.  A run with nothing left to fetch is marked as ended in the store and is
+    ``fetched`` has the columns of ``movie_files``, and what an earlier call landed counts as fetched.  A run with nothing left to fetch is marked as ended in the store and is
     not resumed again.
     """
     if store.current(ENDED) is not None:
         runs = runs.join(store.read(ENDED, "runs"), "run_id", "left_anti")
     run = ingest.run_to_resume(runs).first()
-    pending = ingest.resume_ingest(runs, listing, movie_files)
+    pending = ingest.resume_ingest(runs, listing, _files_seen(movie_files, store))
     if fetched is not None:
-        land(_files_of(pending, fetched), store)
-        pending = ingest.resume_ingest(runs, listing, movie_files.unionByName(fetched))
+        files = materialize(_files_of(pending, fetched))
+        land(files, store)
+        store.append(RESUMED, "files", files.select("path", "run_id"))  # records that are older than those held, too
+        pending = ingest.resume_ingest(runs, listing, _files_seen(movie_files, store))
     if run is not None and pending.isEmpty():
         ended = store.spark.createDataFrame([(run["run_id"],)], "run_id bigint").withColumn("ended_at", F.current_timestamp())
         store.append(ENDED, "runs", ended)

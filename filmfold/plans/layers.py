@@ -8,7 +8,7 @@ it wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from filmfold.operators import clean, features, nested, raw, serving, stats
@@ -19,6 +19,7 @@ from filmfold.session import fresh_folder, work_root
 SILVER = "silver"
 GOLD = "gold"
 SERVED = "served"
+ANSWERS = "served-answers"
 CHILD_TABLES = [c.table for c in nested.CHILDREN]
 
 
@@ -69,6 +70,17 @@ def gold_catalogue(spark: SparkSession, folder: str, store: LayerStore) -> Catal
     return cat
 
 
+def write_documents(store: LayerStore, docs: DataFrame, append: bool = False) -> tuple[DataFrame, int]:
+    """Write documents, replacing the served ones or adding to them; all that are served now, and how many were written."""
+    told = Observation()
+    counted = docs.observe(told, F.count(F.lit(1)).alias("n"))  # counted while they are written
+    if append:
+        store.append(SERVED, "documents", counted)
+    else:
+        store.publish(SERVED, {"documents": counted})
+    return store.read(SERVED, "documents"), told.get["n"]
+
+
 def serve_catalogue(
     spark: SparkSession, folder: str, store: LayerStore | None = None, append: bool = False
 ) -> DataFrame:
@@ -76,17 +88,10 @@ def serve_catalogue(
     store = store or new_store(spark)
     if store.current(GOLD) is None:
         build_gold(spark, folder, store)
-    cat = gold_catalogue(spark, folder, store)
-    docs = cat.documents
-    if append and store.current(SERVED) is not None:
-        target = store.append(SERVED, "documents", docs)
-    else:
-        target = store.publish(SERVED, {"documents": docs})
-    written = spark.read.parquet(f"{target}/documents")
-    answers = serving.answer_all(written)
-    counts = spark.createDataFrame([(written.count(),)], "n_documents bigint")
-    store.publish(SERVED + "-answers", {**answers, "written": counts})
-    return written
+    served, n_written = write_documents(store, gold_catalogue(spark, folder, store).documents, append)
+    counts = spark.createDataFrame([(n_written,)], "n_documents bigint")
+    store.publish(ANSWERS, {**serving.answer_all(served), "written": counts})
+    return served
 
 
 def full_refresh(spark: SparkSession, folder: str, store: LayerStore | None = None) -> DataFrame:

@@ -46,7 +46,9 @@ class LayerStore:
     def current(self, layer: str) -> str | None:
         try:
             log = self.spark.read.parquet(f"{self.root}/{COMMITS}")
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise  # a damaged log isn't an empty store
             return None
         row = (
             log.filter(F.col("layer") == layer)

@@ -1,7 +1,7 @@
 """Structured Streaming over the landing table: quarantine, silver movies and genre counts.
 
 The landing table is read as a file stream; each micro-batch is merged into
-the stored silver state by ``foreachBatch``.  The merge is a max/min, so a
+the stored silver state by ``foreachBatch``, the counts per genre included.  The merge is a max/min, so a
 batch replayed after a restart, a path delivered twice or rows arriving out of
 order change nothing, and the stream's checkpoint keeps the read progress.
 """
@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmfold.operators import stats
 from filmfold.plans.incremental import SilverState
 from filmfold.plans.store import LayerStore
 from filmfold.sources.landing import MOVIE_FILES_SCHEMA
@@ -47,15 +46,3 @@ def run_silver_stream(
     )
     query.awaitTermination()
     return state
-
-
-def stream_quarantine(state: SilverState) -> DataFrame:
-    return state.quarantine()
-
-
-def stream_silver_movies(state: SilverState) -> DataFrame:
-    return state.movies()
-
-
-def stream_genre_counts(state: SilverState) -> DataFrame:
-    return stats.genre_counts(state.child("genres"))

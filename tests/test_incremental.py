@@ -3,13 +3,14 @@ import random
 import tempfile
 
 import pyarrow.parquet as pq
+from landed_records import landed, movie
 
 from filmfold.operators import stats
 from filmfold.plans.catalogue import Catalogue
-from filmfold.plans.incremental import upsert_silver_movies
+from filmfold.plans.incremental import SilverState, upsert_silver_movies
 from filmfold.plans.store import LayerStore
 from filmfold.sources import landing
-from filmfold.streaming.landing import run_silver_stream, stream_genre_counts, stream_quarantine, stream_silver_movies
+from filmfold.streaming.landing import run_silver_stream
 
 
 def _rows(df):
@@ -35,19 +36,40 @@ def test_stream_equals_batch_after_restarts(spark, tiny):
     state = run_silver_stream(spark, src, store, ckpt, files_per_batch=1)
 
     batch = Catalogue(spark, tiny)
-    assert _rows(stream_silver_movies(state)) == _rows(batch.silver_movies)
-    assert _rows(stream_quarantine(state)) == _rows(batch.quarantine)
-    assert _rows(stream_genre_counts(state)) == _rows(stats.genre_counts(batch.children["genres"]))
+    assert _rows(state.movies()) == _rows(batch.silver_movies)
+    assert _rows(state.quarantine()) == _rows(batch.quarantine)
+    assert _rows(state.genre_counts()) == _rows(stats.genre_counts(batch.children["genres"]))
     for table_name, child in batch.children.items():
         assert _rows(state.child(table_name).select(*child.columns)) == _rows(child), table_name
 
 
 def test_upsert_equals_batch_and_is_idempotent(spark, tiny):
     files = landing.movie_files(spark, tiny)
-    runs = landing.ingest_runs(spark, tiny)
     store = LayerStore(spark, tempfile.mkdtemp(prefix="filmfold-upsert-"))
-    movies = upsert_silver_movies(spark, files, runs, store)
+    movies = upsert_silver_movies(spark, files, store)
     batch = Catalogue(spark, tiny).silver_movies
     assert _rows(movies) == _rows(batch)
-    again = upsert_silver_movies(spark, files, runs, store)
-    assert _rows(again) == _rows(batch)
+    state = SilverState(spark, store)
+    state.merge(files)
+    assert _rows(state.movies()) == _rows(batch)
+
+
+def test_a_merge_rewrites_only_what_its_batch_touches(spark, tmp_path):
+    genre = lambda i, name: {"genres": [{"id": i, "name": name}]}
+    store = LayerStore(spark, str(tmp_path))
+    state = SilverState(spark, store, buckets=8)
+    assert state.movies().count() == state.quarantine().count() == state.genre_counts().count() == 0
+    state.merge(landed(spark, [(f"run=2/movie_{i}.json", movie(i, **genre(1, "Drame"))) for i in range(40)]))
+    before = state.versions()
+    assert {b for _, b in before} == set(range(8)) and len(set(before.values())) == 1
+
+    # An earlier record of movie 3 names the genre otherwise, and a made-up broken file lands twice.
+    late = [("run=1/movie_3.json", movie(3, **genre(1, "Drama"))), ("run=1/movie_9.json", "{"), ("run=1/movie_9.json", "{")]
+    for _ in range(2):
+        state = SilverState(spark, store)  # keeps the eight buckets
+        state.merge(landed(spark, late))
+        after = state.versions()
+        assert sum(after["movies", b] != before["movies", b] for b in range(8)) == 1
+        assert {r["genre_name"]: r["n_rows"] for r in state.genre_counts().collect()} == {"Drame": 39, "Drama": 1}
+        assert [r["path"] for r in state.quarantine().collect()] == ["run=1/movie_9.json"]
+        assert state.movies().count() == 40
