@@ -236,25 +236,55 @@ def profile(table_name: str, df: DataFrame, id_col: str, approx: bool = False) -
     With ``approx`` the distinct counts come from HLL sketches, which are exact
     for small counts and within the sketch's error for large ones.
     """
-    cols = df.columns
-    if not approx:
-        return _profile_rows(table_name, df, id_col, {c: F.count_distinct(F.col(c)) for c in cols})
+    counted = _sketched(df) if approx else _counted(df)
+    return _profile_rows(table_name, df, id_col, counted)
+
+
+def _sketched(df: DataFrame) -> DataFrame:
+    """One row: ``_rows``, and per column ``_nn_i`` non-null and ``_nd_i`` estimated distinct values."""
 
     def sketch(c: str) -> Column:
         text = F.col(c) if dict(df.dtypes)[c] in ("string", "bigint", "int") else F.col(c).cast("string")
-        return F.hll_sketch_estimate(F.hll_sketch_agg(text, 16))
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(text, 16)), F.lit(0))
 
-    return _profile_rows(table_name, df, id_col, {c: F.coalesce(sketch(c), F.lit(0)) for c in cols})
+    return df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count(F.col(c)).alias(f"_nn_{i}") for i, c in enumerate(df.columns)],
+        *[sketch(c).alias(f"_nd_{i}") for i, c in enumerate(df.columns)],
+    )
 
 
-def _profile_rows(table_name: str, df: DataFrame, id_col: str, distinct: dict[str, Column]) -> DataFrame:
-    cols = df.columns
-    agg = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        distinct[id_col].alias("_ids"),
-        *[F.count(F.col(c)).alias(f"_nn_{i}") for i, c in enumerate(cols)],
-        *[distinct[c].alias(f"_nd_{i}") for i, c in enumerate(cols)],
+def _counted(df: DataFrame) -> DataFrame:
+    """The same row as ``_sketched`` with exact counts.
+
+    Each value becomes a short pair of its column's number and a digest, and equal pairs combine before the only shuffle of
+    values, so rows with long texts are read once and never copied.
+    """
+
+    def digest(c: str) -> Column:
+        kind = dict(df.dtypes)[c]
+        if kind == "string":
+            return F.md5(F.col(c))
+        return (F.col(c) + 0.0 if kind == "double" else F.col(c)).cast("string")  # -0.0 equals 0.0
+
+    pair = lambda i, key: F.struct(F.lit(i).alias("i"), key.alias("key"))
+    every = F.array(pair(-1, F.lit("")), *[pair(i, digest(c)) for i, c in enumerate(df.columns)])
+    values = df.select(F.inline(F.filter(every, lambda p: p["key"].isNotNull())))
+    counts = values.groupBy("i", "key").agg(F.count(F.lit(1)).alias("n")).groupBy("i").agg(
+        F.sum("n").alias("present"), F.count(F.lit(1)).alias("distinct")
+    )
+    told = counts.agg(F.map_from_entries(F.collect_list(F.struct("i", F.struct("present", "distinct")))).alias("of"))  # one entry a column
+    number = lambda i, field: F.coalesce(F.try_element_at("of", F.lit(i))[field], F.lit(0))
+    return told.select(
+        number(-1, "present").alias("_rows"),
+        *[number(i, "present").alias(f"_nn_{i}") for i in range(len(df.columns))],
+        *[number(i, "distinct").alias(f"_nd_{i}") for i in range(len(df.columns))],
     )
+
+
+def _profile_rows(table_name: str, df: DataFrame, id_col: str, counted: DataFrame) -> DataFrame:
+    cols = df.columns
+    agg = counted.withColumn("_ids", F.col(f"_nd_{cols.index(id_col)}"))
     per_col = F.array(
         *[
             F.struct(

@@ -74,3 +74,17 @@ def test_search_text_and_money(spark):
     assert got[1]["s"] == "Un gardien veille. Drame Aventure mer"
     assert (got[1]["profit"], got[1]["roi"], got[1]["decade"]) == (6000.0, 6.0, 1990)
     assert got[2]["s"] == "" and got[2]["roi"] is None and got[2]["decade"] is None
+
+
+def test_exact_profile(spark):
+    rows = [(1, "a", 0.0, True), (1, "b", -0.0, True), (2, "a", float("nan"), None), (None, None, float("nan"), None), (3, "", 1.5, False)]
+    df = spark.createDataFrame(rows, "id bigint, name string, rating double, adult boolean")
+    told = {r["column_name"]: tuple(r)[2:] for r in features.profile("movies", df, "id").collect()}
+    assert told == {
+        "id": (5, 4, 3, 20.0, 3),
+        "name": (5, 4, 3, 20.0, 3),
+        "rating": (5, 4, 3, 0.0, 3),
+        "adult": (5, 4, 3, 40.0, 2),
+    }
+    empty = features.profile("movies", df.limit(0), "id").collect()
+    assert [tuple(r)[1:] for r in empty] == [(c, 0, 4, 0, 0.0, 0) for c in df.columns]
