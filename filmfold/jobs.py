@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmfold.operators import clean, features, history, ingest, nested, raw, serving, stats
+from filmfold.operators import clean, features, history, ingest, nested, raw, serving, similar, stats
 from filmfold.ml import features as MF
 from filmfold.ml import labels as ML
 from filmfold.ml import metrics as MM
@@ -411,6 +411,11 @@ def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return MF.tfidf_vectors(Catalogue(spark, folder).gold_movies)
 
 
+def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten movies whose text is most like each movie's own."""
+    return similar.similar(MF.tfidf_vectors(Catalogue(spark, folder).gold_movies))
+
+
 def standardize_numerics(spark: SparkSession, folder: str) -> DataFrame:
     """Z-scores of runtime, popularity and release year."""
     return MF.standardize_numerics(Catalogue(spark, folder).gold_movies)
