@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,10 +36,10 @@ STEP = 4096
 ROUNDS = 3
 BLOCK = 1 << 13
 RATE = 0.1
-ENOUGH = 10_000_000  # tokens; a smaller corpus is read up to ten times
+WARM = 50  # steps until a learner moves at the full rate; its first ones would undo more than they teach
+PASSES = 1  # over every text; more of them suit a corpus of a few million words
+TOGETHER = 64  # tasks whose changes to a block are added up at once
 END_WORD = np.int64(0x1E0D_0F7E_57)
-#: The symbol before the last enters a context with the halves of its vector swapped.
-SWAPPED = np.concatenate((np.roll(np.arange(WIDTH), WIDTH // 2), [WIDTH]))
 
 
 def _words(chunk: TextChunk) -> np.ndarray:
@@ -151,7 +152,10 @@ def first_rows(v: Vocabulary, seed: int = 5) -> np.ndarray:
 
 
 def _contexts(rows: np.ndarray, older: np.ndarray, last: np.ndarray) -> np.ndarray:
-    out = rows[last] + rows[older][:, SWAPPED]
+    """The sum of both vectors, the older one with its halves swapped, and a 1 for the bias."""
+    out, before, half = rows.take(last, axis=0), rows.take(older, axis=0), WIDTH // 2
+    out[:, :half] += before[:, half:WIDTH]
+    out[:, half:WIDTH] += before[:, :half]
     out[:, WIDTH] = 1
     return out
 
@@ -169,22 +173,26 @@ class Learner:
         self.classes = v.class_of(np.arange(len(v.share)))
         self.held = np.add.reduceat(v.share, v.first[:-1])
         self.sizes = np.diff(v.first)
+        self.steps = 0
 
     def _move(self, at: np.ndarray, slopes: np.ndarray) -> None:
         order = np.argsort(at.astype(np.int32))
-        at = at[order]
+        at = at.take(order)
         cuts = np.flatnonzero(np.diff(at, prepend=-1))
-        at, slopes = at[cuts], np.add.reduceat(slopes[order], cuts)
-        self.squares[at] += np.square(slopes).mean(axis=1)
-        self.rows[at] -= RATE * slopes / np.sqrt(1 + self.squares[at])[:, None]
+        at, slopes = at[cuts], np.add.reduceat(slopes.take(order, axis=0), cuts)
+        squares = self.squares[at] + np.einsum("bw,bw->b", slopes, slopes) / (WIDTH + 1)
+        self.squares[at] = squares
+        slopes *= (RATE * min(1, self.steps / WARM) / np.sqrt(1 + squares))[:, None]
+        self.rows[at] = self.rows.take(at, axis=0) - slopes
 
     def learn(self, older: np.ndarray, last: np.ndarray, own: np.ndarray) -> None:
         """One step of noise-contrastive estimation on some tokens."""
         rows, symbols = self.rows, len(self.v.share)
+        self.steps += 1
         context, kind = _contexts(rows, older, last), self.classes[own]
         # Classes against classes drawn by frequency, the same for all tokens.
         noise = self.draw.choice(len(self.held), NOISE, p=self.held)
-        true, false = rows[2 * symbols + kind], rows[2 * symbols + noise]
+        true, false = rows.take(2 * symbols + kind, axis=0), rows[2 * symbols + noise]
         up = _true(np.einsum("bw,bw->b", context, true) - np.log(NOISE * self.held[kind])).astype(np.float32) - 1
         down = _true(context @ false.T - np.log(NOISE * self.held[noise])).astype(np.float32)
         back = up[:, None] * true + down @ false
@@ -195,13 +203,15 @@ class Learner:
             size, near = self.sizes[kind[some]][:, None], context[some]
             rivals = self.v.first[kind[some]][:, None] + (self.draw.random((len(some), RIVALS)) * size).astype(np.int64)
             at = symbols + np.concatenate((own[some][:, None], rivals), axis=1)
-            held = rows[at]
+            held = rows.take(at, axis=0)
             slope = _true(np.einsum("bw,bkw->bk", near, held) - np.log(RIVALS / size)).astype(np.float32)
             slope[:, 0] -= 1
             back[some] += np.einsum("bk,bkw->bw", slope, held)
             self._move(at.ravel(), (slope[:, :, None] * near[:, None, :]).reshape(-1, WIDTH + 1))
         back[:, WIDTH] = 0
-        self._move(np.concatenate((last, older)), np.concatenate((back, back[:, np.argsort(SWAPPED)])))
+        half = WIDTH // 2
+        swapped = np.concatenate((back[:, half:WIDTH], back[:, :half], back[:, WIDTH:]), axis=1)
+        self._move(np.concatenate((last, older)), np.concatenate((back, swapped)))
 
 
 def _packed(change: np.ndarray) -> tuple[bytes, bytes]:
@@ -211,10 +221,27 @@ def _packed(change: np.ndarray) -> tuple[bytes, bytes]:
     return top.tobytes(), np.clip(parts, -127, 127).astype(np.int8).tobytes()
 
 
-def train(docs: DataFrame, text: str, v: Vocabulary) -> np.ndarray:
-    """The rows after ``ROUNDS`` rounds, which together read all texts."""
+def _summed(pieces: pa.Table) -> pa.Table:
+    """What some tasks changed in a block, added up, and how many of them changed each row."""
+    total, n = np.zeros((BLOCK, WIDTH + 1), np.float32), np.zeros(BLOCK, np.float32)
+    for at, top, parts in zip(pieces["at"], pieces["top"], pieces["parts"], strict=True):
+        at = np.frombuffer(at.as_buffer(), np.int16)
+        scale = np.frombuffer(top.as_buffer(), np.float16).astype(np.float32) / 127
+        total[at] += np.frombuffer(parts.as_buffer(), np.int8).reshape(-1, WIDTH + 1) * scale[:, None]
+        n[at] += 1
+    return pa.table({"block": pieces["block"][:1], "total": pa.array([total.tobytes()]), "n": pa.array([n.tobytes()])})
+
+
+def _mean(sums: pa.Table) -> pa.Table:
+    """The mean change of a block's rows."""
+    added = lambda name: sum(np.frombuffer(x.as_buffer(), np.float32) for x in sums[name])
+    change = added("total").reshape(BLOCK, -1) / np.maximum(added("n"), 1)[:, None]
+    return pa.table({"block": sums["block"][:1], "change": pa.array([change.astype(np.float16).tobytes()], pa.binary())})
+
+
+def train(docs: DataFrame, text: str, v: Vocabulary, passes: int = PASSES) -> np.ndarray:
+    """The rows after ``ROUNDS`` rounds, which together read all texts; each task goes over its texts ``passes`` times."""
     spark, rows = docs.sparkSession, first_rows(v)
-    passes = int(np.clip(ENOUGH // max(v.tokens, 1), 1, 10))
     part = F.pmod(F.xxhash64(text), F.lit(ROUNDS))
     for turn in range(ROUNDS):
         sent = spark.sparkContext.broadcast((v, rows))
@@ -231,26 +258,18 @@ def train(docs: DataFrame, text: str, v: Vocabulary) -> np.ndarray:
                         for i in range(0, len(own), STEP):
                             at = order[i : i + STEP]
                             learner.learn(older[at], last[at], own[at])
+            task = TaskContext.get().partitionId()
             moved = np.flatnonzero(learner.squares) if learner else np.empty(0, np.int64)
             for at in np.split(moved, np.flatnonzero(np.diff(moved // BLOCK)) + 1) if len(moved) else []:
                 top, parts = _packed(learner.rows[at] - rows[at])
                 yield pa.RecordBatch.from_pydict(
-                    {"block": [int(at[0] // BLOCK)], "at": [(at % BLOCK).astype(np.int16).tobytes()], "top": [top], "parts": [parts]}
+                    {"block": [int(at[0] // BLOCK)], "tasks": [task // TOGETHER], "at": [(at % BLOCK).astype(np.int16).tobytes()], "top": [top], "parts": [parts]}
                 )
 
-        def mean(block: pa.Table) -> pa.Table:
-            total, n = np.zeros((BLOCK, WIDTH + 1), np.float32), np.zeros((BLOCK, 1), np.float32)
-            for at, top, parts in zip(block["at"], block["top"], block["parts"], strict=True):
-                at = np.frombuffer(at.as_buffer(), np.int16)
-                scale = np.frombuffer(top.as_buffer(), np.float16).astype(np.float32) / 127
-                total[at] += np.frombuffer(parts.as_buffer(), np.int8).reshape(-1, WIDTH + 1) * scale[:, None]
-                n[at] += 1
-            change = (total / np.maximum(n, 1)).astype(np.float16)
-            return pa.table({"block": block["block"][:1], "change": pa.array([change.tobytes()], pa.binary())})
-
         texts = docs.filter(F.coalesce(part, F.lit(0)) == turn).select(text)
-        learned = texts.mapInArrow(run, "block bigint, at binary, top binary, parts binary")
-        for block, change in learned.groupBy("block").applyInArrow(mean, "block bigint, change binary").toLocalIterator():
+        learned = texts.mapInArrow(run, "block bigint, tasks bigint, at binary, top binary, parts binary")
+        sums = learned.groupBy("block", "tasks").applyInArrow(_summed, "block bigint, total binary, n binary")
+        for block, change in sums.groupBy("block").applyInArrow(_mean, "block bigint, change binary").toLocalIterator():
             here = rows[block * BLOCK : (block + 1) * BLOCK]
             here += np.frombuffer(change, np.float16).reshape(-1, WIDTH + 1)[: len(here)]
         sent.unpersist()
@@ -260,28 +279,34 @@ def train(docs: DataFrame, text: str, v: Vocabulary) -> np.ndarray:
 def log_probabilities(v: Vocabulary, rows: np.ndarray, older: np.ndarray, last: np.ndarray, own: np.ndarray) -> np.ndarray:
     """Log10 probability of each symbol after the two before it."""
     symbols, kind = len(v.share), v.class_of(own)
+    order = np.argsort(kind.astype(np.int32), kind="stable")  # tokens of a class together
+    kinds, own = kind[order], own[order]
+    context = _contexts(rows, older[order], last[order])[:, :WIDTH]
     out = np.zeros(len(own))
 
-    def add(at: np.ndarray, context: np.ndarray, held: np.ndarray, true: np.ndarray) -> None:
-        score = context @ held.T
-        score -= score.max(axis=1, keepdims=True)
-        hit = score[np.arange(len(at)), true]
-        out[at] += hit - np.log(np.exp(score, out=score).sum(axis=1))
-
-    order = np.argsort(kind, kind="stable")
-    for i in range(0, len(own), STEP):
-        at = order[i : i + STEP]
-        context, kinds = _contexts(rows, older[at], last[at]), kind[at]
-        add(at, context, rows[2 * symbols :], kinds)
-        cuts = np.flatnonzero(np.diff(kinds, prepend=-1, append=-1))
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            first, after = v.first[kinds[a]], v.first[kinds[a] + 1]
-            if after - first > 1:
-                add(at[a:b], context[a:b], rows[symbols + first : symbols + after], own[at[a:b]] - first)
-    return out / np.log(10)
-
-
-def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+    def add(start: int, stop: int, held: np.ndarray, true: np.ndarray) -> None:
+        """The log of a softmax over ``held`` for some tokens; biases weigh the sum instead of entering every product."""
+        vectors, weights = np.ascontiguousarray(held[:, :WIDTH].T), np.exp(held[:, WIDTH])
+        for i in range(start, stop, STEP):
+            some = slice(i, min(i + STEP, stop))
+            score = context[some] @ vectors
+            hit = score[np.arange(len(score)), true[some]] + held[true[some], WIDTH]
+            out[some] += hit - np.log(np.exp(score, out=score) @ weights)
+
+    add(0, len(own), rows[2 * symbols :], kinds)
+    cuts = np.flatnonzero(np.diff(kinds, prepend=-1, append=-1))
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        first, after = v.first[kinds[a]], v.first[kinds[a] + 1]
+        if after - first > 1:
+            add(a, b, rows[symbols + first : symbols + after], own - first)
+    told = np.empty(len(own))
+    told[order] = out / np.log(10)
+    return told
+
+
+def score_texts(
+    docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text", passes: int = PASSES
+) -> DataFrame:
     """Per row ``key, held_out, n_tokens, n_known, train_tokens, base_score, score``, learned from the ``training`` rows.
 
     ``base_score`` is the log10 probability by single word counts, ``score`` that of the model.  A null text is only an end.
@@ -290,7 +315,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     known = docs.filter(training)
     counts = saved(word_counts(known, text), "word-counts")
     vocabulary = read_vocabulary(counts)
-    sent = docs.sparkSession.sparkContext.broadcast((vocabulary, train(known, text, vocabulary)))
+    sent = docs.sparkSession.sparkContext.broadcast((vocabulary, train(known, text, vocabulary, passes)))
     end_n = int(vocabulary.n[vocabulary.words == END_WORD].sum())
 
     def compute(texts: pa.Array) -> dict[str, pa.Array]:

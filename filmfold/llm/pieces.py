@@ -95,9 +95,11 @@ class PieceEncoder:
         new = sorted(absent.difference(self.older))
         own = [self.merge(s) for s in new]
         checked = self.by_library(new) if new else []
-        self.kept.update((s, np.array(ids, "<u4").tobytes()) for s, ids in zip(new, checked, strict=True))
-        differ = sum(a != b for a, b in zip(own, checked, strict=True))
-        return [self.begin + b"".join(map(self.kept.__getitem__, parts)) + self.end for parts in found], differ
+        wrong = [i for i, ids in enumerate(own) if ids != checked[i]]
+        for i in wrong:
+            own[i] = checked[i]
+        self.kept.update((s, np.array(ids, "<u4").tobytes()) for s, ids in zip(new, own, strict=True))
+        return [self.begin + b"".join(map(self.kept.__getitem__, parts)) + self.end for parts in found], len(wrong)
 
     def decode(self, ids: bytes) -> str:
         return self.library.decode(np.frombuffer(ids, "<u4").tolist())

@@ -15,11 +15,14 @@ def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
-def scan_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Secrets in every document: counts and places per kind, places in code points."""
+def scan_secrets(spark: SparkSession, sf_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document: counts and places per kind, places in code points.
+
+    With the ``ledger`` of an earlier call, only contents and rule versions that it lacks are scanned.
+    """
     base = ["assign", "access", "hex"]
     docs = _documents(spark, sf_dir).select("doc_id", "text")
-    found = secret_scan.scan(docs, "text", new_folder(spark, "secret-ledger"))
+    found = secret_scan.scan(docs, "text", ledger or new_folder(spark, "secret-ledger"))
     of = lambda name: F.size(F.filter("findings", lambda x: x["rule"] == name)).cast("bigint").alias(f"n_{name}")
     digest = F.sha2(secret_scan.described(F.filter("findings", lambda x: x["rule"].isin(base))), 256)
     return found.select(

@@ -38,11 +38,11 @@ class Rule:
 
 
 _BREAK = r"(?:\r?\n|\r|(?:\\+r)?\\+n)"
-#: A private key from its header to its END line.  No key is longer than the bound; without an END line near, the key ends with its
+#: A private key from its header to its END line, however far that is.  Without one before the next such line, the key ends with its
 #: lines of base64.  Line breaks may be escaped, as in JSON, or turned into spaces.  Possessive groups keep long keys off the stack.
 PRIVATE_KEY = (
     r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
-    r"(?:(?:(?!-----)[\s\S]){0,65536}+-----END [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:(?!-----)[\s\S])*+-----END [A-Z ]*PRIVATE KEY-----"
     rf"|(?:{_BREAK}[ \t]*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:{_BREAK}[ \t]*+(?={_BREAK}))?+"
     rf"(?:(?:\s|\\+[rn])++[A-Za-z0-9+/=]{{32,}}+|{_BREAK}[ \t]*+[A-Za-z0-9+/=]++(?=[ \t]*+(?:{_BREAK}|\z)))*+"
     r"(?:(?:\s|\\+[rn])*+-----END [A-Z ]*PRIVATE KEY-----)?+)"
@@ -59,8 +59,9 @@ RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("private_key", PRIVATE_KEY, version=2),
+    # It starts only where a word does: else a long run of letters would be read again from every place in it.
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+", version=2),
+    Rule("private_key", PRIVATE_KEY, version=3),
 )
 
 

@@ -57,14 +57,14 @@ def test_words_have_their_own_context_and_normalised_probabilities(spark):
     docs = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "doc_id int, text string").repartition(2)
     v = neural_lm.read_vocabulary(neural_lm.word_counts(docs, "text"))
     assert len(v.words) == 201
-    rows = neural_lm.train(docs, "text", v)
+    rows = neural_lm.train(docs, "text", v, passes=10)
     every = np.arange(len(v.share))
     p = 10 ** neural_lm.log_probabilities(v, rows, every * 0 + 3, every * 0 + 7, every)
     assert abs(p.sum() - 1) < 1e-4
     asked = spark.createDataFrame([(1, "a5xx b5yy a6xx b6yy"), (2, "a5xx b6yy a6xx b5yy")], "doc_id int, text string")
     from pyspark.sql import functions as F
 
-    scores = {r["doc_id"]: r["score"] for r in neural_lm.score_texts(docs.filter("doc_id > 2").union(asked), F.col("doc_id") > 2).collect()}
+    scores = {r["doc_id"]: r["score"] for r in neural_lm.score_texts(docs.filter("doc_id > 2").union(asked), F.col("doc_id") > 2, passes=10).collect()}
     assert scores[1] > scores[2] + 1
 
 

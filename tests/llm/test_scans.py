@@ -1,5 +1,6 @@
 import hashlib
 import re
+import time
 
 from llm.conftest import texts
 
@@ -74,6 +75,7 @@ def test_redaction_removes_the_body_of_private_keys(spark, tmp_path):
         "\n".join([head, *lines]): "",
         "\n".join([head, *fields, *lines]): "",
         "\n".join([head, *["b/Yy" * 16] * 5000, end]): "",
+        "\n".join([head, *["> quoted b/Yy"] * 20_000, end]): "",
         head: " is how a key begins",
     }
     rows = [(i, f"before {key}{rest}\nAnd after.") for i, (key, rest) in enumerate(bodies.items())]
@@ -82,6 +84,17 @@ def test_redaction_removes_the_body_of_private_keys(spark, tmp_path):
     assert out == {i: f"before [removed]{rest}\nAnd after." for i, rest in enumerate(bodies.values())}
 
 
+def test_long_runs_of_letters_are_read_once(spark, tmp_path):
+    # Made up: what a web token starts with, over and over, and one invented token.
+    token = ".".join(["eyJ" + "a" * 9, "b" * 9, "c_-" * 9])
+    rows = [(1, "eyJ" * 300_000), (2, f"x {token} y"), (3, "AKIA" * 100_000 + " xoxb-" + "ghp_" * 100_000)]
+    start = time.monotonic()
+    found = secret_scan.scan(spark.createDataFrame(rows, "doc_id int, text string"), "text", str(tmp_path / "ledger"))
+    spans = {r["doc_id"]: r["s"] for r in found.select("doc_id", secret_scan.described(found["findings"]).alias("s")).collect()}
+    assert time.monotonic() - start < 60  # a reading from every place would take an hour
+    assert spans[1] == "" and spans[2] == f"web_token:2:{2 + len(token)}"
+
+
 def license_row(text):
     lowered = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
