@@ -1,8 +1,8 @@
 """Quality rules as a cascade: a text meets rules one after another and leaves at the first that rejects it.
 
 Counts of words, symbols, repeated lines and repeated word windows are made for every text, and two limits on them
-come first.  What is left meets the rules of the cascade.  Their cost and how many texts each rejects are measured on a
-sample, and the rule with the most rejections per second comes first.  The order saves time and never changes which
+come first.  What is left meets the rules of the cascade.  Their cost and how many texts each rejects are measured on
+such texts of a sample, and the rule with the most rejections per second comes first.  The order saves time and never changes which
 texts are kept.
 """
 
@@ -69,33 +69,6 @@ class Rule:
 RULES = tuple(Rule(f.__name__, f) for f in (many_symbols, shouting, stuttering, same_lines))
 
 
-def order_rules(docs: DataFrame, key: str, text: str, rules: Sequence[Rule] = RULES, sample: int = SAMPLE) -> list[Rule]:
-    """The rules by rejections per second on about ``sample`` texts, most first; equal ones as given."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data = [(x or "").encode() for x in batch.column(0).to_pylist()]
-            seconds, rejected = [], []
-            for rule in rules:
-                began = time.perf_counter()
-                rejected.append(sum(map(rule.rejects, data)))
-                seconds.append(time.perf_counter() - began)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(rules)), pa.int32()), pa.array(seconds), pa.array(rejected, pa.int64())],
-                names=["rule", "seconds", "rejected"],
-            )
-
-    measured = (
-        sample_of(docs, key, sample)
-        .select(text)
-        .mapInArrow(run, "rule int, seconds double, rejected bigint")
-        .groupBy("rule")
-        .agg((F.sum("rejected") / (F.sum("seconds") + 1e-9)).alias("rate"))
-    )
-    rate = dict(measured.collect())  # a row for each rule
-    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: (-rate.get(i, 0.0), i))]
-
-
 def counts(chunk: TextChunk) -> dict[str, np.ndarray]:
     """Per text: words, code points in words, symbols, repeated lines and words in repeated windows."""
     space = np.isin(chunk.data, np.frombuffer(_SPACES, np.uint8))
@@ -119,6 +92,52 @@ def counts(chunk: TextChunk) -> dict[str, np.ndarray]:
     }
 
 
+def base_failed(counted: dict[str, np.ndarray]) -> np.ndarray:
+    """Which texts have too few words or too many in repeated windows."""
+    n = counted["n_words"]
+    return (n < FEWEST_WORDS) | (100 * counted["n_repeat_words"] > MOST_REPEATED_PERCENT * n)
+
+
+def order_rules(docs: DataFrame, key: str, text: str, rules: Sequence[Rule] = RULES, sample: int = SAMPLE) -> list[Rule]:
+    """The rules in the order of the cascade, from what they take and reject on about ``sample`` texts.
+
+    Texts that the base limits reject don't count, as no rule meets them.  The rule with the most rejections per second comes first,
+    then the one with the most among the texts that this leaves, and so on; equal ones as given.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seconds, rejected = [], []
+            for chunk in chunks(batch.column(0)):
+                for i in np.flatnonzero(~base_failed(counts(chunk))):
+                    data = chunk.data[chunk.offsets[i] : chunk.offsets[i + 1]].tobytes()
+                    times, told = [time.perf_counter()], []
+                    for rule in rules:
+                        told.append(bool(rule.rejects(data)))
+                        times.append(time.perf_counter())
+                    seconds.append(np.diff(times))
+                    rejected.append(told)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(seconds, pa.list_(pa.float64())), pa.array(rejected, pa.list_(pa.bool_()))], names=["seconds", "rejected"]
+            )
+
+    rows = sample_of(docs, key, sample).select(text).mapInArrow(run, "seconds array<double>, rejected array<boolean>").collect()
+    return cascade(rules, np.array([r["seconds"] for r in rows]), np.array([r["rejected"] for r in rows]))
+
+
+def cascade(rules: Sequence[Rule], seconds: np.ndarray, rejected: np.ndarray) -> list[Rule]:
+    """Order rules by rejections per second among the texts that earlier ones leave; a row of each array is a text."""
+    out, open_ = [], list(range(len(rules)))
+    while open_:
+        rate = [rejected[:, i].sum() / (seconds[:, i].sum() + 1e-9) if len(seconds) else 0 for i in open_]
+        best = open_.pop(int(np.argmax(rate)))
+        out.append(rules[best])
+        if len(seconds):
+            left = ~rejected[:, best]
+            seconds, rejected = seconds[left], rejected[left]
+    return out
+
+
 def judge(
     docs: DataFrame, key: str = "doc_id", text: str = "text", rules: Sequence[Rule] = RULES, sample: int = SAMPLE
 ) -> DataFrame:
@@ -134,8 +153,7 @@ def judge(
         parts, failed, by = [], [], []
         for chunk in chunks(texts):
             parts.append(counted := counts(chunk))
-            n = counted["n_words"]
-            bad = (n < FEWEST_WORDS) | (100 * counted["n_repeat_words"] > MOST_REPEATED_PERCENT * n)
+            bad = base_failed(counted)
             failed.append(bad)
             for i in range(chunk.n_texts):
                 data = b"" if bad[i] else chunk.data[chunk.offsets[i] : chunk.offsets[i + 1]].tobytes()

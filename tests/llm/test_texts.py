@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from llm.conftest import texts
 
-from filmfold.llm import pieces, queries
+from filmfold.llm import pieces, quality_rules, queries
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -85,3 +85,13 @@ def test_merging_alone_equals_the_library(corpus):
     e = pieces.PieceEncoder(pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
     for text in [t for t in texts() if t and len(t) < 5000] + [d["text"] for d in corpus[:40]]:
         assert e.merge("▁" + text.replace(" ", "▁")) == e.library.encode(text)
+
+
+def test_rules_are_ordered_by_what_is_left_for_them():
+    rules = [quality_rules.Rule(name, len) for name in ("wide", "same", "rare")]
+    # "same" rejects nearly what "wide" does; once that is gone, "rare" rejects more.
+    rejected = np.array([[1, 1, 0]] * 6 + [[1, 0, 0]] + [[0, 0, 1]] * 2 + [[0, 0, 0]] * 4, bool)
+    order = lambda seconds: [r.name for r in quality_rules.cascade(rules, np.tile(seconds, (len(rejected), 1)), rejected)]
+    assert order([1.0, 1.0, 1.0]) == ["wide", "rare", "same"]
+    assert order([9.0, 1.0, 1.0]) == ["same", "rare", "wide"]
+    assert [r.name for r in quality_rules.cascade(rules, np.empty(0), np.empty(0))] == ["wide", "same", "rare"]
