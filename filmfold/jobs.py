@@ -315,6 +315,12 @@ def discover_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.discover_candidates(runs, listing)
 
 
+def refresh_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Which listed titles to fetch again first."""
+    movies = Catalogue(spark, folder).silver_movies
+    return ingest.refresh_queue(landing.ingest_runs(spark, folder), landing.title_listing(spark, folder), movies)
+
+
 def pending_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, the selected ids that still need fetching."""
     runs, listing, _, files = _logs(spark, folder)

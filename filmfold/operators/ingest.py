@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmfold.functions.ordering import with_global_rank
 from filmfold.sources.landing import file_movie_id
 
 STATUSES = ["saved", "failed", "skipped", "pending"]
@@ -21,23 +22,27 @@ def latest_pages(title_listing: DataFrame) -> DataFrame:
     """One copy per (run, page): the one fetched last (copies fetched at the same time are identical)."""
     return title_listing.groupBy("run_id", "page").agg(
         F.max_by(F.struct("results", "total_pages", "fetched_at"), F.col("fetched_at")).alias("p")
-    ).select("run_id", "page", "p.results")
+    ).select("run_id", "page", "p.results", "p.fetched_at")
 
 
-def discover_candidates(ingest_runs: DataFrame, title_listing: DataFrame) -> DataFrame:
-    """Per run, eligible listing entries in (page, array index) order, ranked, first ``target`` kept."""
+def eligible_entries(ingest_runs: DataFrame, title_listing: DataFrame) -> DataFrame:
+    """The listing entries ``e`` that their run may select, with their page, its fetch time and the run's target."""
     pages = latest_pages(title_listing)
-    entries = pages.select("run_id", "page", F.posexplode("results").alias("idx", "e"))
+    entries = pages.select("run_id", "page", "fetched_at", F.posexplode("results").alias("idx", "e"))
     runs = ingest_runs.select("run_id", "target", "min_votes")
     # Runs are one row each and few relative to entries; the planner picks the join strategy.
-    joined = entries.join(runs, "run_id")
-    eligible = joined.filter(
+    return entries.join(runs, "run_id").filter(
         F.col("e.id").isNotNull()
         & (F.col("e.id") != 0)
         & ~F.coalesce(F.col("e.adult"), F.lit(False))
         & F.col("e.vote_count").isNotNull()
         & (F.col("e.vote_count") >= F.col("min_votes"))
     )
+
+
+def discover_candidates(ingest_runs: DataFrame, title_listing: DataFrame) -> DataFrame:
+    """Per run, eligible listing entries in (page, array index) order, ranked, first ``target`` kept."""
+    eligible = eligible_entries(ingest_runs, title_listing)
     # A run's window holds its own listing, which is bounded by its target pages.
     w = Window.partitionBy("run_id").orderBy("page", "idx")
     ranked = eligible.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -50,6 +55,21 @@ def discover_candidates(ingest_runs: DataFrame, title_listing: DataFrame) -> Dat
     )
 
 
+def refresh_queue(ingest_runs: DataFrame, title_listing: DataFrame, movies: DataFrame) -> DataFrame:
+    """Listed titles whose stored record is missing or has fewer votes than the listing last showed, most urgent first."""
+    last = F.max(F.struct("fetched_at", F.col("e.vote_count").alias("votes"))).alias("last")
+    listed = eligible_entries(ingest_runs, title_listing).groupBy(F.col("e.id").alias("movie_id")).agg(last)
+    stored = movies.select(F.col("id").alias("movie_id"), F.col("vote_count").cast("double").alias("stored_votes"))
+    due = (
+        listed.join(stored, "movie_id", "left")
+        .select("movie_id", F.col("last.votes").cast("bigint").alias("listed_votes"), "stored_votes")
+        .withColumn("votes_behind", F.col("listed_votes") - F.col("stored_votes"))
+        .filter("stored_votes is null or votes_behind > 0")
+    )
+    urgency = [F.col("stored_votes").isNotNull(), F.desc(F.coalesce("votes_behind", "listed_votes")), F.col("movie_id")]
+    return with_global_rank(due, urgency).select("movie_id", "rank", "listed_votes", "stored_votes", "votes_behind")
+
+
 def chart_movement(ingest_runs: DataFrame, title_listing: DataFrame) -> DataFrame:
     """Per run and listed title, its place, and how far it climbed since the last earlier listing in the same order that has it."""
     entries = latest_pages(title_listing).select("run_id", "page", F.posexplode("results").alias("idx", "e"))
