@@ -1,8 +1,13 @@
 import math
 
+from pyspark.sql import functions as F
+
 from filmfold.ml import features as MF
 from filmfold.ml import labels as ML
 from filmfold.ml import metrics as MM
+from filmfold.ml import train as MT
+from filmfold.ml.transform import FeatureTransform
+from filmfold.operators.features import TIER_LABELS
 
 
 def test_standardize(spark):
@@ -75,3 +80,65 @@ def test_split_is_stable(spark):
     a = {r["id"]: r["is_test"] for r in MF.train_test_split(df).collect()}
     b = {r["id"]: r["is_test"] for r in MF.train_test_split(df.repartition(7)).collect()}
     assert a == b and 150 < sum(a.values()) < 250
+
+
+def test_features_stand_at_their_terms_and_after_them(spark):
+    schema = "id bigint, search_text string, runtime double, popularity double, release_year bigint"
+    movies = spark.createDataFrame([(1, "war space", 80.0, 1.0, None), (2, "war", 120.0, 1.0, None)], schema)
+    found = {(r["id"], r["feature_index"]): r["value"] for r in MF.model_features(movies).collect()}
+    # "war" is in both texts and comes first; popularity and year do not vary, so their scores are 0 and left out.
+    assert set(found) == {(1, 0), (1, 1), (1, 2), (2, 0), (2, 2)}
+    assert found[2, 0] == 1.0 and (found[1, 2], found[2, 2]) == (-1.0, 1.0)
+    assert math.isclose(found[1, 1] / found[1, 0], math.log(3 / 2) + 1)
+
+
+def test_genre_classes_of_each_movie(spark):
+    movies = spark.createDataFrame([(1,), (2,), (3,)], "id bigint")
+    genres = spark.createDataFrame([(1, "b"), (1, "é"), (1, "b"), (2, "Z"), (2, None), (9, "x")], "movie_id bigint, genre_name string")
+    found = {r["id"]: (r["classes"], r["labels"]) for r in ML.genre_multi_hot(movies, genres).collect()}
+    names = ["Z", "b", "x", "é"]
+    assert found == {1: (names, [0, 1, 0, 1]), 2: (names, [1, 0, 0, 0]), 3: (names, [0, 0, 0, 0])}
+    assert [r["labels"] for r in ML.genre_multi_hot(movies, genres.limit(0)).collect()] == [[], [], []]
+
+
+def test_tier_labels_and_shares_of_labels(spark):
+    movies = spark.createDataFrame(list(enumerate(TIER_LABELS)), "id bigint, revenue_tier string")
+    tiers = ML.revenue_tier_label(movies)
+    assert {r["revenue_tier"]: r["label"] for r in tiers.collect()} == {t: i for i, t in enumerate(TIER_LABELS)}
+    engagement = spark.createDataFrame([(1,), (0,), (0,), (0,)], "label int")
+    found = {(r["task"], r["label"]): (r["n"], r["share"]) for r in ML.label_distribution(engagement, tiers).collect()}
+    assert found == {("engagement", 0): (3, 0.75), ("engagement", 1): (1, 0.25)} | {("revenue_tier", i): (1, 0.2) for i in range(5)}
+
+
+def test_f1_over_several_genres(spark):
+    told = [(1, "a", 1, 1), (2, "a", 1, 0), (3, "a", 0, 1), (1, "b", 1, 1), (2, "b", 0, 0), (1, "c", 0, 0)]
+    found = {r["label"]: tuple(r)[1:] for r in MM.multilabel_f1(spark.createDataFrame(told, "id int, genre string, actual int, predicted int")).collect()}
+    assert found["a"] == (1, 1, 1, 0.5) and found["b"] == (1, 0, 0, 1.0) and found["c"] == (0, 0, 0, 0.0)
+    assert found["macro"] == (2, 1, 1, 0.5) and found["micro"][:3] == (2, 1, 1)
+    assert math.isclose(found["micro"][3], 4 / 6)
+
+
+def test_models_side_by_side(spark):
+    told = [("x", 1, 1, 0.9), ("x", 0, 0, 0.1), ("x", 0, 1, 0.6), ("y", 1, 0, 0.2), ("y", 0, 0, 0.3)]
+    found = {r["model"]: r for r in MM.model_comparison(spark.createDataFrame(told, "model string, label int, prediction int, score double")).collect()}
+    x, y = found["x"], found["y"]
+    assert (x["precision"], x["recall"], x["auc"]) == (0.5, 1.0, 1.0)
+    assert math.isclose(x["accuracy"], 2 / 3) and math.isclose(x["f1"], 2 / 3)
+    assert tuple(y)[1:] == (0.5, 0.0, 0.0, 0.0, 0.0)
+
+
+def test_classifiers_find_the_term_that_decides(spark):
+    # Made up: movies whose text has "war" are the engaging ones, three in ten.
+    texts = [(i, "war space" if i % 10 < 3 else "love space", 90.0, 1.0, 2000, int(i % 10 < 3)) for i in range(60)]
+    movies = spark.createDataFrame(texts, "id bigint, search_text string, runtime double, popularity double, release_year bigint, label int")
+    rows = FeatureTransform.fit(movies).transform(movies).withColumn("label", F.col("label").cast("double"))
+    train = ML.balanced_weights(rows, "label", k=2).cache()
+    for model in (MT.logistic(60), MT.svm(60), MT.forest(trees=20, depth=3)):
+        assert model.fit(train).transform(train).filter("prediction != label").count() == 0
+    a, b = MT.platt_scaling(train, 60)
+    low, high = spark.range(1).select(*[MT.platt_probability(F.lit(m), a, b) for m in (-1.0, 1.0)]).first()
+    assert low < 0.5 < high
+
+    hot = rows.withColumn("labels", F.array(F.col("label").cast("int"), F.lit(1), F.lit(0)))
+    first, always, never = MT.fit_per_class(hot, ["War", "Film", "None"], 60)
+    assert first[0] == "model" and (always, never) == (("constant", 1), ("constant", 0))
