@@ -2,9 +2,9 @@
 
 The second search compares every notice with all windows of consecutive words, across line breaks, that are as long as the notice
 and a quarter more.  A window matches if it holds the share ``THRESHOLD`` of the notice's distinct words, and all those that tell
-the notice from others.  Words are ordered by how many documents hold them, rarest first.  A window can only match if it has the
-rarest telling word or, for a notice without any, one of the notice's first ``n - ceil(THRESHOLD * n) + 1`` words.  So only the
-surroundings of these words are joined with the notices and compared.
+the notice from others.  Words are ordered by how many documents hold them, rarest first.  A window can only match if it has each
+telling word and one of the notice's first ``n - ceil(THRESHOLD * n) + 1`` words.  Only the surroundings of one telling word or of
+these first words, whichever are rarer, are joined with the notices and compared.
 
 A null text has no words.  Rows that repeat an id get the labels of all rows with that id.
 """
@@ -111,7 +111,9 @@ def notice_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", th
         ranked = sorted(ws, key=order.index)
         need = math.ceil(threshold * len(ws) - 1e-9)
         width = math.ceil(1.25 * length)
-        some = [w for w in ranked if w in telling][:1] or ranked[: len(ws) - need + 1]
+        # A match has every telling word, and at least one of any ``n - need + 1`` words.  Take those that fewest texts hold.
+        ways = [[w] for w in telling] + [ranked[: len(ws) - need + 1]]
+        some = min(ways, key=lambda way: sum(frequency.get(w, 0) for w in way))
         rows += [(w, label, ranked, telling, need, width) for w in some]
     prefixes = spark.createDataFrame(
         rows, "word string, label string, words array<string>, telling array<string>, need int, width int"
