@@ -6,7 +6,7 @@ probability follows its count, and unseen words share half a count.  Words with
 
 Symbols of like frequency form a class.  The two symbols before a token make a context vector; a softmax over all classes and one
 over the symbols in the class give the token's probability, so all probabilities are normalised.  Both are trained by
-noise-contrastive estimation: in each round every partition learns from its own texts, and the mean of what they learned goes
+noise-contrastive estimation, the second with other tokens of the class as noise: in each round every partition learns from its own texts, and the mean of what they learned goes
 into the next round.
 
 The vectors go to every task, so memory grows with the vocabulary: about 150 bytes a word.  Rarer words meet their counts in a join.
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from filmfold.llm.wordhash import U64, TextChunk, chunks, mix
 SHAPES = 32
 LEAST = 5
 NOISE = 32  # classes drawn against those of a step's tokens
-RIVALS = 4  # symbols of its class drawn against each token
+PEERS = 32  # tokens of like class that are each other's noise
 WIDTH = 16
 STEP = 4096
 ROUNDS = 3
@@ -38,7 +39,9 @@ BLOCK = 1 << 13
 RATE = 0.1
 WARM = 50  # steps until a learner moves at the full rate; its first ones would undo more than they teach
 PASSES = 1  # over every text; more of them suit a corpus of a few million words
+AREA = 1 << 18  # products of a softmax at a time, so that they stay in the processor's cache
 TOGETHER = 64  # tasks whose changes to a block are added up at once
+LOG2_E = np.float32(np.log2(np.e))
 END_WORD = np.int64(0x1E0D_0F7E_57)
 
 
@@ -99,12 +102,16 @@ class Vocabulary:
         shared = self.end - SHAPES + shapes
         if not len(self.words):
             return np.full(len(words), -1), shared
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        order = np.argsort(words)  # neighbours are found close to each other
+        at = np.empty(len(words), np.int64)
+        at[order] = np.minimum(np.searchsorted(self.words, words[order]), len(self.words) - 1)
         held = self.words[at] == words
         return np.where(held, self.n[at], -1), np.where(held, self.symbol[at], shared)
 
-    def class_of(self, symbols: np.ndarray) -> np.ndarray:
-        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))[symbols]
+    @cached_property
+    def class_of(self) -> np.ndarray:
+        """The class of each symbol."""
+        return np.repeat(np.arange(len(self.first) - 1, dtype=np.int32), np.diff(self.first))
 
 
 def read_vocabulary(counts: DataFrame, least: int = LEAST) -> Vocabulary:
@@ -161,7 +168,11 @@ def _contexts(rows: np.ndarray, older: np.ndarray, last: np.ndarray) -> np.ndarr
 
 
 def _true(odds: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+    """The probability of log odds, written over them."""
+    out = np.tanh(np.multiply(odds, np.float32(0.5), out=odds), out=odds)
+    out += 1
+    out *= np.float32(0.5)
+    return out
 
 
 class Learner:
@@ -170,9 +181,11 @@ class Learner:
     def __init__(self, v: Vocabulary, rows: np.ndarray, seed: int) -> None:
         self.v, self.rows, self.draw = v, rows.copy(), np.random.default_rng(seed)
         self.squares = np.zeros(len(rows), np.float32)
-        self.classes = v.class_of(np.arange(len(v.share)))
+        self.classes = v.class_of
         self.held = np.add.reduceat(v.share, v.first[:-1])
         self.sizes = np.diff(v.first)
+        self.log_held = np.log(NOISE * self.held).astype(np.float32)
+        self.log_within = np.log(v.share / self.held[self.classes]).astype(np.float32)
         self.steps = 0
 
     def _move(self, at: np.ndarray, slopes: np.ndarray) -> None:
@@ -186,28 +199,43 @@ class Learner:
         self.rows[at] = self.rows.take(at, axis=0) - slopes
 
     def learn(self, older: np.ndarray, last: np.ndarray, own: np.ndarray) -> None:
-        """One step of noise-contrastive estimation on some tokens."""
+        """Go over some tokens once, in steps of noise-contrastive estimation on random groups of ``PEERS`` tokens of like class."""
+        order = self.draw.permutation(len(own))
+        order = order[np.argsort(self.classes[own[order]], kind="stable")]
+        whole = len(order) // PEERS * PEERS
+        groups = self.draw.permutation(order[:whole].reshape(-1, PEERS))
+        steps = [groups[i : i + STEP // PEERS] for i in range(0, len(groups), STEP // PEERS)]
+        for at in [*steps, order[None, whole:]]:
+            if at.size:
+                self._step(older[at.ravel()], last[at.ravel()], own[at.ravel()], at.shape[1])
+
+    def _step(self, older: np.ndarray, last: np.ndarray, own: np.ndarray, peers: int) -> None:
         rows, symbols = self.rows, len(self.v.share)
         self.steps += 1
         context, kind = _contexts(rows, older, last), self.classes[own]
         # Classes against classes drawn by frequency, the same for all tokens.
         noise = self.draw.choice(len(self.held), NOISE, p=self.held)
         true, false = rows.take(2 * symbols + kind, axis=0), rows[2 * symbols + noise]
-        up = _true(np.einsum("bw,bw->b", context, true) - np.log(NOISE * self.held[kind])).astype(np.float32) - 1
-        down = _true(context @ false.T - np.log(NOISE * self.held[noise])).astype(np.float32)
+        up = _true(np.einsum("bw,bw->b", context, true) - self.log_held[kind]) - 1
+        down = _true(context @ false.T - self.log_held[noise])
         back = up[:, None] * true + down @ false
         self._move(np.concatenate((kind, noise)) + 2 * symbols, np.concatenate((up[:, None] * context, down.T @ context)))
-        # Symbols against others of their class, drawn evenly.
-        some = np.flatnonzero(self.sizes[kind] > 1)
+        # Symbols against those of the group's other tokens of their class, which come by frequency too.
+        kind = kind.reshape(-1, peers)
+        some = np.flatnonzero((self.sizes[kind] > 1).any(axis=1))
         if len(some):
-            size, near = self.sizes[kind[some]][:, None], context[some]
-            rivals = self.v.first[kind[some]][:, None] + (self.draw.random((len(some), RIVALS)) * size).astype(np.int64)
-            at = symbols + np.concatenate((own[some][:, None], rivals), axis=1)
-            held = rows.take(at, axis=0)
-            slope = _true(np.einsum("bw,bkw->bk", near, held) - np.log(RIVALS / size)).astype(np.float32)
-            slope[:, 0] -= 1
-            back[some] += np.einsum("bk,bkw->bw", slope, held)
-            self._move(at.ravel(), (slope[:, :, None] * near[:, None, :]).reshape(-1, WIDTH + 1))
+            kind, own, near = kind[some], own.reshape(-1, peers)[some], context.reshape(-1, peers, WIDTH + 1)[some]
+            held = rows.take(symbols + own, axis=0)
+            alike = (kind[:, :, None] == kind[:, None, :]).astype(np.float32)
+            rivals = alike.sum(axis=2, keepdims=True) - 1
+            alike *= (rivals > 0) & (self.sizes[kind] > 1)[:, :, None]
+            odds = near @ held.transpose(0, 2, 1)
+            odds -= np.log(np.maximum(rivals, 1)) + self.log_within[own][:, None, :]
+            slope, place = _true(odds), np.arange(peers)
+            slope[:, place, place] -= 1
+            slope *= alike
+            back.reshape(-1, peers, WIDTH + 1)[some] += slope @ held
+            self._move(symbols + own.ravel(), (slope.transpose(0, 2, 1) @ near).reshape(-1, WIDTH + 1))
         back[:, WIDTH] = 0
         half = WIDTH // 2
         swapped = np.concatenate((back[:, half:WIDTH], back[:, :half], back[:, WIDTH:]), axis=1)
@@ -254,10 +282,7 @@ def train(docs: DataFrame, text: str, v: Vocabulary, passes: int = PASSES) -> np
                     learner = learner or Learner(v, rows, turn)
                     older, last, own, _ = _sequence(chunk, v.look_up(_words(chunk), _shapes(chunk))[1], v.end)
                     for _ in range(passes):
-                        order = learner.draw.permutation(len(own))
-                        for i in range(0, len(own), STEP):
-                            at = order[i : i + STEP]
-                            learner.learn(older[at], last[at], own[at])
+                        learner.learn(older, last, own)
             task = TaskContext.get().partitionId()
             moved = np.flatnonzero(learner.squares) if learner else np.empty(0, np.int64)
             for at in np.split(moved, np.flatnonzero(np.diff(moved // BLOCK)) + 1) if len(moved) else []:
@@ -278,29 +303,32 @@ def train(docs: DataFrame, text: str, v: Vocabulary, passes: int = PASSES) -> np
 
 def log_probabilities(v: Vocabulary, rows: np.ndarray, older: np.ndarray, last: np.ndarray, own: np.ndarray) -> np.ndarray:
     """Log10 probability of each symbol after the two before it."""
-    symbols, kind = len(v.share), v.class_of(own)
-    order = np.argsort(kind.astype(np.int32), kind="stable")  # tokens of a class together
+    symbols, kind = len(v.share), v.class_of[own]
+    order = np.argsort(kind, kind="stable")  # tokens of a class together
     kinds, own = kind[order], own[order]
     context = _contexts(rows, older[order], last[order])[:, :WIDTH]
     out = np.zeros(len(own))
+    room = np.empty(max(AREA, len(v.first), int(np.diff(v.first).max())), np.float32)
 
     def add(start: int, stop: int, held: np.ndarray, true: np.ndarray) -> None:
-        """The log of a softmax over ``held`` for some tokens; biases weigh the sum instead of entering every product."""
-        vectors, weights = np.ascontiguousarray(held[:, :WIDTH].T), np.exp(held[:, WIDTH])
-        for i in range(start, stop, STEP):
-            some = slice(i, min(i + STEP, stop))
-            score = context[some] @ vectors
-            hit = score[np.arange(len(score)), true[some]] + held[true[some], WIDTH]
-            out[some] += hit - np.log(np.exp(score, out=score) @ weights)
+        """The log2 of a softmax over ``held`` for some tokens; biases weigh the sum instead of entering every product."""
+        vectors, weights = np.ascontiguousarray(held[:, :WIDTH].T) * LOG2_E, np.exp(held[:, WIDTH])
+        step = max(1, AREA // len(held))
+        for i in range(start, stop, step):
+            some = slice(i, min(i + step, stop))
+            n = some.stop - i
+            score = np.matmul(context[some], vectors, out=room[: n * len(held)].reshape(n, -1))
+            hit = score[np.arange(n), true[some]] + held[true[some], WIDTH] * LOG2_E
+            out[some] += hit - np.log2(np.exp2(score, out=score) @ weights)
 
     add(0, len(own), rows[2 * symbols :], kinds)
-    cuts = np.flatnonzero(np.diff(kinds, prepend=-1, append=-1))
+    cuts, within = np.flatnonzero(np.diff(kinds, prepend=-1, append=-1)), own - v.first[kinds]
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         first, after = v.first[kinds[a]], v.first[kinds[a] + 1]
         if after - first > 1:
-            add(a, b, rows[symbols + first : symbols + after], own - first)
+            add(a, b, rows[symbols + first : symbols + after], within)
     told = np.empty(len(own))
-    told[order] = out / np.log(10)
+    told[order] = out * np.log10(2)
     return told
 
 
