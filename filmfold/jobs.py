@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmfold.operators import clean, features, history, ingest, nested, raw, serving, similar, stats
+from filmfold.operators import clean, features, history, ingest, nested, raw, search, serving, similar, stats
 from filmfold.ml import features as MF
 from filmfold.ml import labels as ML
 from filmfold.ml import metrics as MM
@@ -422,6 +422,12 @@ def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
     return similar.similar(MF.tfidf_vectors(Catalogue(spark, folder).gold_movies))
 
 
+def search_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """For every keyword, the ten movies whose text matches it best, tagged with it or not."""
+    catalogue = Catalogue(spark, folder)
+    return search.search(MF.tfidf_vectors(catalogue.gold_movies), catalogue.children["keywords"].select("keyword_name"))
+
+
 def standardize_numerics(spark: SparkSession, folder: str) -> DataFrame:
     """Z-scores of runtime, popularity and release year."""
     return MF.standardize_numerics(Catalogue(spark, folder).gold_movies)
