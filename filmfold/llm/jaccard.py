@@ -15,6 +15,9 @@ probability 1 - (1 - 0.8**3)**40 or more, so it is missed once in 10**12: as rar
 
 Tiles and groups of any size are dealt in blocks of ``BLOCK`` nodes, each two blocks in a task of their own, and no list of
 pairs is made.
+
+A text without words links with none.  Texts of any length are compared whole.  Repeated rows are copies of each other.  An empty table gives
+an empty result.
 """
 
 from __future__ import annotations

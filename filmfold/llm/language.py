@@ -4,6 +4,9 @@ A profile is a list of the most frequent n-grams of a language, most frequent fi
 three UTF-8 bytes of the lower-cased letters, with one gap between words.  A text gets the language whose profile
 ranks the text's own most frequent n-grams most alike: the sum over these n-grams of how far they are out of
 place, where one that the profile lacks counts as far as the profile is long.
+
+Texts of any length are read whole.  Rows with a null text or language teach nothing.  Repeated rows are told each on their own.  An
+empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -7,6 +7,8 @@ telling word and one of the notice's first ``n - ceil(THRESHOLD * n) + 1`` words
 these first words, whichever are rarer, are joined with the notices and compared.
 
 A null text has no words.  Rows that repeat an id get the labels of all rows with that id.
+
+Texts of any length are searched whole.  An empty table gives an empty result.
 """
 
 from __future__ import annotations

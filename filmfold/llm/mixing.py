@@ -5,6 +5,8 @@ rate, and every document is taken floor(rate) times, plus once more with probabi
 rate.  The draws start from a hashed seed and step by the golden ratio through each source's documents in order of
 size.  So each document's draw is uniform, those of documents alike in size spread evenly, and the words taken come
 near the target even where a few long documents make up much of a source.  A rerun takes the same documents.
+
+A null source is one of its own, and comes last.  Texts of any length count whole.  An empty table gives an empty result.
 """
 
 from __future__ import annotations

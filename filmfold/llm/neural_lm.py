@@ -10,6 +10,8 @@ noise-contrastive estimation, the second with other tokens of the class as noise
 into the next round.
 
 The vectors go to every task, so memory grows with the vocabulary: about 150 bytes a word.  Rarer words meet their counts in a join.
+
+Texts of any length are learned and scored whole.  An empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -5,6 +5,8 @@ vocabulary, best score first and then leftmost; the first is merged, its new nei
 no pair is left.  Where the vocabulary has no piece with a space inside, spaces bound what can merge, so each distinct
 stretch between them is encoded once and kept.  In every Arrow batch, the stretches that are new are compared with the
 sentencepiece library, whose ids count where the two differ.
+
+A null text counts as empty.  Texts of any length are encoded whole.  Repeated rows are all kept.  An empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -4,6 +4,8 @@ Counts of words, symbols, repeated lines and repeated word windows are made for
 come first.  What is left meets the rules of the cascade.  Their cost and how many texts each rejects are measured on
 such texts of a sample, and the rule with the most rejections per second comes first.  The order saves time and never changes which
 texts are kept.
+
+A null text counts as empty.  Texts of any length are counted whole.  Repeated rows are all kept.  An empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -8,6 +8,8 @@ bounds and stops at the first whose bound is below its k-th score so far.  The k
 Every group of queries meets every shard once, so the work is that of comparing a fixed set of queries with all rows,
 spread over as many tasks as there are such meetings.  Vectors that are null, or hold null or non-finite components, take
 no part, and a query only meets vectors of its own length.  Scores are exact while their sums stay below 2^53.
+
+An empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -4,6 +4,8 @@ Simple heuristics vote on every text: good, bad, or no vote.  Expectation-maximi
 estimates how each heuristic votes on good and on bad texts, and with that how likely a text with given votes is good.  These
 likelihoods are the labels for a linear scorer on hashed byte trigrams and on how much a text repeats itself, which then
 scores every text.
+
+A null text counts as empty.  Texts of any length are read whole.  Repeated rows are all kept.  An empty table gives an empty result.
 """
 
 from __future__ import annotations

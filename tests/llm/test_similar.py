@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from llm.conftest import prose, texts
+from pyspark.sql import functions as F
 
 from filmfold.llm import jaccard, queries, topk
 from filmfold.llm.components import components
@@ -92,3 +93,12 @@ def test_search_matches_all_scores(spark, data_dir, tmp_path, monkeypatch):
     schema = pa.schema([("vec_id", pa.int64()), ("embedding", pa.list_(pa.float32()))])
     pq.write_table(pa.Table.from_pylist([{"vec_id": i, "embedding": v} for i, v in rows], schema), tmp_path / "embeddings.parquet")
     assert {tuple(r) for r in queries.search_vectors(spark, str(tmp_path)).collect()} == nearest(rows, 20)
+
+
+def test_search_of_repeated_and_of_no_vectors(spark):
+    rows = [(0, [1.0]), (0, [1.0]), (1, [2.0]), (1, [2.0]), (2, [0.5])]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    found = topk.search(vectors, F.col("vec_id") == 0, 3).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 1, 1, 8192), (0, 2, 1, 8192), (0, 3, 2, 2048)]
+    assert topk.search(vectors, F.col("vec_id") == 9, 3).count() == 0
+    assert topk.search(vectors.limit(0), F.col("vec_id") == 0, 3).count() == 0
