@@ -1,5 +1,7 @@
+import os
 import random
 from collections import defaultdict
+from urllib.parse import urlparse
 
 import pytest
 
@@ -46,3 +48,16 @@ def test_movies_of_a_catalogue(spark, tiny):
     vectors = MF.tfidf_vectors(Catalogue(spark, tiny).gold_movies)
     found, wanted = check(similar.similar(vectors), [tuple(r) for r in vectors.collect()], 10)
     assert len(found) == len(wanted) > 0
+
+
+def test_pairs_that_share_common_words_are_not_stored(spark):
+    def stored():
+        files = [os.path.join(at, f) for at, _, names in os.walk(urlparse(spark.sparkContext.getCheckpointDir()).path) for f in names]
+        return sum(os.path.getsize(f) for f in files)
+
+    draw = random.Random(1)
+    rows = [(movie, term, 0.3 + draw.random() / 10) for movie in range(2000) for term in ("the", "of", "and")]
+    before = stored()
+    got = similar.similar(spark.createDataFrame(rows, "id bigint, term string, weight double"), 3)
+    assert got.count() == 6000
+    assert stored() - before < 5_000_000  # four million pairs take more
