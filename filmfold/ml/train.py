@@ -27,6 +27,7 @@ DEPTH = 10
 SEED = 42
 PLATT_FOLDS = 3
 GENRE_PARALLELISM = 4
+TREE_ROWS = 12_000  # in a partition that trees grow on
 
 
 def logistic(n_train: int, weight_col: str | None = "weight", label_col: str = "label") -> LogisticRegression:
@@ -46,6 +47,12 @@ def forest(label_col: str = "label", trees: int = TREES, depth: int = DEPTH) ->
     )
 
 
+def spread_for_trees(train: DataFrame, n_train: int) -> DataFrame:
+    """The rows in smaller partitions: each pass of a forest takes long on many rows, where those of linear models are short."""
+    parts = -(-n_train // TREE_ROWS)
+    return train.repartition(parts, "id").sortWithinPartitions("id") if parts > 1 else train
+
+
 def svm(n_train: int, weight_col: str = "weight") -> LinearSVC:
     return LinearSVC(
         featuresCol="features", labelCol="label", regParam=1.0 / (C * max(n_train, 1)), standardization=False,

@@ -99,8 +99,8 @@ class Learning:
 
     @cached_property
     def forest(self):
-        train, _ = self._engagement_train
-        return MT.forest().fit(train)
+        train, n = self._engagement_train
+        return MT.forest().fit(MT.spread_for_trees(train, n))
 
     @cached_property
     def svm(self):

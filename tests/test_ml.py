@@ -142,3 +142,10 @@ def test_classifiers_find_the_term_that_decides(spark):
     hot = rows.withColumn("labels", F.array(F.col("label").cast("int"), F.lit(1), F.lit(0)))
     first, always, never = MT.fit_per_class(hot, ["War", "Film", "None"], 60)
     assert first[0] == "model" and (always, never) == (("constant", 1), ("constant", 0))
+
+
+def test_trees_of_many_rows_grow_in_parallel(spark):
+    rows = spark.range(0, 2 * MT.TREE_ROWS + 1, 1, 1)
+    spread = MT.spread_for_trees(rows, rows.count())
+    assert spread.rdd.getNumPartitions() == 3 and spread.count() == rows.count() == spread.distinct().count()
+    assert MT.spread_for_trees(rows, MT.TREE_ROWS).rdd.getNumPartitions() == 1
