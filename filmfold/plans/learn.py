@@ -164,7 +164,7 @@ class Learning:
     def tier_forest(self):
         _, frame = self.featurised()
         train = frame.filter(~F.col("is_test")).withColumn("label", F.col("tier").cast("double"))
-        return MT.forest().fit(train)
+        return MT.forest().fit(MT.spread_for_trees(train, train.count()))
 
     def revenue_tier_classifier(self) -> DataFrame:
         _, frame = self.featurised()
