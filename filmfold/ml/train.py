@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmfold.functions.hashing import seeded_hash
+from filmfold.session import fresh_folder, work_root
 
 C = 1.0
 MAX_ITER = 500
@@ -60,6 +62,18 @@ def svm(n_train: int, weight_col: str = "weight") -> LinearSVC:
     )
 
 
+def fitted(estimator: Estimator, rows: DataFrame) -> Model:
+    """The fitted model as read back from its saved form, which leaves out the training summary.
+
+    The summary of a two-class model holds the session.  Tasks get the model whole, and a session that has ever observed a
+    metric can't be sent to them.
+    """
+    folder = fresh_folder(work_root(rows.sparkSession), "fitted")
+    model = estimator.fit(rows)
+    model.save(folder)
+    return type(model).load(folder)
+
+
 def positive_probability() -> Column:
     return vector_to_array(F.col("probability"))[1]
 

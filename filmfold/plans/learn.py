@@ -95,7 +95,7 @@ class Learning:
     @cached_property
     def logreg(self):
         train, n = self._engagement_train
-        return MT.logistic(n).fit(train)
+        return MT.fitted(MT.logistic(n), train)
 
     @cached_property
     def forest(self):

@@ -1,5 +1,8 @@
 import math
 
+import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from filmfold.ml import features as MF
@@ -144,6 +147,21 @@ def test_classifiers_find_the_term_that_decides(spark):
     assert first[0] == "model" and (always, never) == (("constant", 1), ("constant", 0))
 
 
+@pytest.fixture
+def observed_rows(spark):
+    """Training rows in a session that has observed a metric."""
+    told = Observation()
+    spark.range(3).observe(told, F.count(F.lit(1)).alias("n")).collect()
+    assert told.get == {"n": 3}
+    rows = [(i, Vectors.dense([i % 2, i / 20]), float(i % 2), 1.0) for i in range(20)]
+    return spark.createDataFrame(rows, ["id", "features", "label", "weight"])
+
+
+def test_logistic_model_applies_after_an_observed_metric(observed_rows):
+    model = MT.fitted(MT.logistic(20), observed_rows)
+    assert model.transform(observed_rows).filter("prediction = label").count() == 20
+
+
 def test_trees_of_many_rows_grow_in_parallel(spark):
     rows = spark.range(0, 2 * MT.TREE_ROWS + 1, 1, 1)
     spread = MT.spread_for_trees(rows, rows.count())
