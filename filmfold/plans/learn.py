@@ -105,7 +105,7 @@ class Learning:
     @cached_property
     def svm(self):
         train, n = self._engagement_train
-        return MT.svm(n).fit(train)
+        return MT.fitted(MT.svm(n), train)
 
     @cached_property
     def platt(self) -> tuple[float, float]:

@@ -162,6 +162,11 @@ def test_logistic_model_applies_after_an_observed_metric(observed_rows):
     assert model.transform(observed_rows).filter("prediction = label").count() == 20
 
 
+def test_svm_applies_after_an_observed_metric(observed_rows):
+    model = MT.fitted(MT.svm(20), observed_rows)
+    assert model.transform(observed_rows).filter("prediction = label").count() == 20
+
+
 def test_trees_of_many_rows_grow_in_parallel(spark):
     rows = spark.range(0, 2 * MT.TREE_ROWS + 1, 1, 1)
     spread = MT.spread_for_trees(rows, rows.count())
