@@ -94,7 +94,7 @@ def platt_scaling(train: DataFrame, n_train: int) -> tuple[float, float]:
     for k in range(PLATT_FOLDS):
         fit_rows = tagged.filter(F.col("_fold") != k)
         held = tagged.filter(F.col("_fold") == k)
-        model = svm(n_train).fit(fit_rows)
+        model = fitted(svm(n_train), fit_rows)
         parts.append(model.transform(held).select("label", svm_margin().alias("margin")))
     margins = parts[0]
     for p in parts[1:]:

@@ -154,7 +154,7 @@ def observed_rows(spark):
     spark.range(3).observe(told, F.count(F.lit(1)).alias("n")).collect()
     assert told.get == {"n": 3}
     rows = [(i, Vectors.dense([i % 2, i / 20]), float(i % 2), 1.0) for i in range(20)]
-    return spark.createDataFrame(rows, ["id", "features", "label", "weight"])
+    return spark.createDataFrame(rows, ["id", "features", "label", "weight"]).coalesce(1).cache()
 
 
 def test_logistic_model_applies_after_an_observed_metric(observed_rows):
@@ -167,6 +167,12 @@ def test_svm_applies_after_an_observed_metric(observed_rows):
     assert model.transform(observed_rows).filter("prediction = label").count() == 20
 
 
+def test_margins_are_calibrated_after_an_observed_metric(observed_rows):
+    a, b = MT.platt_scaling(observed_rows, 20)
+    low, high = observed_rows.sparkSession.range(1).select(*[MT.platt_probability(F.lit(m), a, b) for m in (-1.0, 1.0)]).first()
+    assert low < 0.5 < high
+
+
 def test_trees_of_many_rows_grow_in_parallel(spark):
     rows = spark.range(0, 2 * MT.TREE_ROWS + 1, 1, 1)
     spread = MT.spread_for_trees(rows, rows.count())
