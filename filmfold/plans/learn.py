@@ -100,7 +100,7 @@ class Learning:
     @cached_property
     def forest(self):
         train, n = self._engagement_train
-        return MT.forest().fit(MT.spread_for_trees(train, n))
+        return MT.fitted(MT.forest(), MT.spread_for_trees(train, n))
 
     @cached_property
     def svm(self):

@@ -173,6 +173,11 @@ def test_margins_are_calibrated_after_an_observed_metric(observed_rows):
     assert low < 0.5 < high
 
 
+def test_forest_applies_after_an_observed_metric(observed_rows):
+    model = MT.fitted(MT.forest(trees=5, depth=2), observed_rows)
+    assert model.transform(observed_rows).filter("prediction = label").count() == 20
+
+
 def test_trees_of_many_rows_grow_in_parallel(spark):
     rows = spark.range(0, 2 * MT.TREE_ROWS + 1, 1, 1)
     spread = MT.spread_for_trees(rows, rows.count())
