@@ -125,7 +125,7 @@ def fit_per_class(train: DataFrame, classes: list[str], n_train: int) -> list:
             F.col("labels")[i].cast("double").alias("label"),
             F.when(F.col("labels")[i] == 1, F.lit(w_pos)).otherwise(F.lit(w_neg)).alias("weight"),
         )
-        return ("model", logistic(n_train).fit(rows))
+        return ("model", fitted(logistic(n_train), rows))
 
     with ThreadPoolExecutor(max_workers=GENRE_PARALLELISM) as pool:
         return list(pool.map(fit, range(len(classes))))

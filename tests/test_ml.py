@@ -178,6 +178,11 @@ def test_forest_applies_after_an_observed_metric(observed_rows):
     assert model.transform(observed_rows).filter("prediction = label").count() == 20
 
 
+def test_genre_models_apply_after_an_observed_metric(observed_rows):
+    ((kind, model),) = MT.fit_per_class(observed_rows.withColumn("labels", F.array(F.col("label").cast("int"))), ["War"], 20)
+    assert kind == "model" and model.transform(observed_rows).filter("prediction = label").count() == 20
+
+
 def test_trees_of_many_rows_grow_in_parallel(spark):
     rows = spark.range(0, 2 * MT.TREE_ROWS + 1, 1, 1)
     spread = MT.spread_for_trees(rows, rows.count())
