@@ -6,13 +6,18 @@ candidate with the smallest (path, array index).  Merging is a max/min over
 the old state and the batch, so batches may come in any order, be split in
 any way or be replayed: the state after all rows equals the batch build, and
 ``pos`` is renumbered from the stored order when the tables are read.
+
+A merge therefore writes only its own rows, as one more part of the buckets
+they fall into.  Readers fold a bucket's parts, and so does a merge that finds
+more than ``PARTS``: most merges cost what their batch does, however large
+the state has grown.
 """
 
 from __future__ import annotations
 
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmfold.functions import jsonvalue as J
@@ -25,23 +30,24 @@ from filmfold.sources.landing import MOVIE_FILES_SCHEMA
 
 STATE = "silver-state"
 BAD = "silver-quarantine"
+COUNTS = "genre_counts"
 BUCKETS = 16
+PARTS = 16  # of a bucket; a merge that adds one more folds them into one
 _VALUE_FIELDS = [c for c in SCALAR_FIELDS + clean.DERIVED_FIELDS if c != "id"]
 
 
-def movie_state(records: DataFrame) -> DataFrame:
-    """Per id: the last record (by path) and the last collection-carrying record, with their paths."""
+def movie_state(records: DataFrame, *by: str) -> DataFrame:
+    """Per id (and batch, if ``by`` names one): the last record (by path) and the last collection-carrying record, with their paths."""
     valid = objects(records).filter(F.col("id").isNotNull())
     coll_path = F.when(F.col("has_collection"), F.col("path"))
-    return valid.groupBy("id").agg(
+    return valid.groupBy(*by, "id").agg(
         F.max_by(F.struct(F.col("path").alias("p"), *_VALUE_FIELDS), F.col("path")).alias("m"),
         F.max_by(F.struct(coll_path.alias("p"), *clean.COLLECTION_FIELDS), coll_path).alias("c"),
     )
 
 
-def merge_movie_state(old: DataFrame, new: DataFrame) -> DataFrame:
-    both = old.unionByName(new)
-    return both.groupBy("id").agg(
+def _fold_movies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(
         F.max_by(F.col("m"), F.col("m.p")).alias("m"),
         F.max_by(F.col("c"), F.col("c.p")).alias("c"),
     )
@@ -54,35 +60,50 @@ def movies_from_state(state: DataFrame) -> DataFrame:
     ).select(*clean.MOVIE_COLUMNS)
 
 
-def child_state(records: DataFrame) -> DataFrame:
+def child_state(records: DataFrame, *by: str) -> DataFrame:
     """All six child tables as one long state: per (kind, movie, key[, name]) the first candidate.
 
     Keyed kinds keep the name of their first candidate; keywords and origin
     countries are distinct on the name too, so it is part of their key.
     """
-    parts = []
-    for spec in nested.CHILDREN:
-        c = nested._candidates(records, spec)
-        key_id = F.col(spec.key) if spec.key_type == "bigint" else F.lit(None).cast("bigint")
-        key_code = F.col(spec.key) if spec.key_type == "string" else F.lit(None).cast("string")
-        name = F.col(spec.name) if spec.name else F.lit(None).cast("string")
-        parts.append(
-            c.select(
-                F.lit(spec.table).alias("kind"), "movie_id", key_id.alias("key_id"), key_code.alias("key_code"),
-                name.alias("name"), F.when(F.lit(spec.distinct_on_name), name).alias("gname"), "o",
-            )
+    lists = F.array(*[_child_entries(spec) for spec in nested.CHILDREN])
+    entries = F.explode(F.flatten(F.array_compact(lists)))  # one pass for all kinds
+    rows = objects(records).filter(F.col("id").isNotNull()).select(
+        *by, F.col("id").alias("movie_id"), "path", entries.alias("e")
+    )
+    order = F.struct(F.col("path"), F.col("e.idx")).alias("o")
+    return _fold_children(rows.select(*by, "e.kind", "movie_id", "e.key_id", "e.key_code", "e.name", "e.gname", order), *by)
+
+
+def _child_entries(spec: nested.ChildSpec) -> Column:
+    """The child rows that a record nests in one array, in the form shared by all kinds."""
+    none = F.lit(None)
+
+    def entry(e: Column) -> Column:
+        key = e["code" if spec.table == "origin_country" else "key"]
+        name = e["name"] if spec.name else none
+        return F.struct(
+            F.lit(spec.table).alias("kind"),
+            (key if spec.key_type == "bigint" else none).cast("bigint").alias("key_id"),
+            (key if spec.key_type == "string" else none).cast("string").alias("key_code"),
+            name.cast("string").alias("name"),
+            (name if spec.distinct_on_name else none).cast("string").alias("gname"),
+            e["idx"].alias("idx"),
         )
-    return _fold_children(reduce(DataFrame.unionByName, parts))
+
+    return F.transform(spec.array, entry)
 
 
-def _fold_children(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("kind", "movie_id", "key_id", "key_code", "gname").agg(
+def _fold_children(rows: DataFrame, *by: str) -> DataFrame:
+    return rows.groupBy(*by, "kind", "movie_id", "key_id", "key_code", "gname").agg(
         F.min("o").alias("o"), F.min_by(F.col("name"), F.col("o")).alias("name")
     )
 
 
-def merge_child_state(old: DataFrame, new: DataFrame) -> DataFrame:
-    return _fold_children(old.unionByName(new))
+_FOLD = {"movies": _fold_movies, "children": _fold_children}
+_MAP = "table string, bucket int, of int, folder string, run bigint"
+Part = tuple[str, int | None]  # a folder and, if it holds the parts of several runs, the run
+Versions = dict[tuple[str, int], tuple[Part, ...]]
 
 
 def child_from_state(state: DataFrame, spec: nested.ChildSpec) -> DataFrame:
@@ -93,11 +114,11 @@ def child_from_state(state: DataFrame, spec: nested.ChildSpec) -> DataFrame:
 
 
 class SilverState:
-    """Stored merge state of the silver tables, in buckets by movie id that each have their own current version.
+    """Stored merge state of the silver tables, in buckets by movie id that each have their own current parts.
 
-    A merge reads and writes only the buckets that its batch touches.  A map names the folder that holds each bucket's current
-    version; committing a new map makes a merge visible, so one that fails changes nothing and may be repeated.  The quarantine only
-    grows.  ``buckets`` counts for a new state; one that exists keeps its own number.
+    A merge adds a part to the buckets that its batch touches.  A map names the folders that hold each bucket's parts; committing a
+    new map makes a merge visible, so one that fails changes nothing and may be repeated.  The quarantine only grows.  ``buckets``
+    counts for a new state; one that exists keeps its own number.
     """
 
     def __init__(self, spark: SparkSession, store: LayerStore, buckets: int = BUCKETS) -> None:
@@ -113,27 +134,41 @@ class SilverState:
         return {"movies": movie_state(none), "children": child_state(none), "quarantine": raw.corrupt_records(none)}
 
     @cached_property
-    def _current(self) -> tuple[str | None, dict[tuple[str, int], str]]:
-        """The folder of the last merge and its map; looked up once, then kept from each merge."""
+    def _current(self) -> Versions:
+        """The map of the last merge; looked up once, then kept from each merge."""
         folder = self.store.current(STATE)
         if folder is None:
-            return None, {}
-        rows = self.spark.read.parquet(f"{folder}/map").collect()  # at most two for each bucket
+            return {}
+        rows = self.spark.read.schema(_MAP).parquet(f"{folder}/map").collect()  # at most PARTS for each table's buckets
         self._buckets = rows[0]["of"]
-        return folder, {(r["table"], r["bucket"]): r["folder"] for r in rows}
+        parts: Versions = {}
+        for r in rows:
+            at = r["table"], r["bucket"]
+            parts[at] = (*parts.get(at, ()), (r["folder"], r["run"]))
+        return parts
 
-    def versions(self) -> dict[tuple[str, int], str]:
-        """The folder of each table's buckets that have rows."""
-        return self._current[1]
+    @cached_property
+    def _bad(self) -> str | None:
+        """The folder of the quarantine; looked up once, then kept."""
+        return self.store.current(BAD)
 
-    def _read(self, table: str, versions: dict[tuple[str, int], str], only: set[int] | None = None) -> DataFrame:
-        """The current rows of a table, or those of some buckets."""
-        wanted = [(b, folder) for (name, b), folder in versions.items() if name == table and (only is None or b in only)]
+    def versions(self) -> Versions:
+        """The parts of each table's buckets that have rows."""
+        return {at: parts for at, parts in self._current.items() if at[0] in _FOLD}
+
+    def _stored(self, table: str, versions: Versions, only: set[int] | None = None) -> DataFrame:
+        """The rows in all parts of a table, or of some buckets."""
+        wanted = [(b, p) for (name, b), parts in versions.items() if name == table and (only is None or b in only) for p in parts]
         if not wanted:
             return self._templates[table]
-        paths = [f"{folder}/{table}/bucket={b}" for b, folder in wanted]
+        within = lambda run: "" if run is None else f"run_id={run}/"
+        paths = [f"{folder}/{table}/{within(run)}bucket={b}" for b, (folder, run) in wanted]
         return self.spark.read.schema(self._templates[table].schema).parquet(*paths)
 
+    def _read(self, table: str, versions: Versions, only: set[int] | None = None) -> DataFrame:
+        """The current rows of a table, or those of some buckets."""
+        return _FOLD[table](self._stored(table, versions, only))
+
     def movies(self) -> DataFrame:
         return movies_from_state(self._read("movies", self.versions()))
 
@@ -141,56 +176,93 @@ class SilverState:
         return child_from_state(self._read("children", self.versions()), nested.CHILD_BY_TABLE[table])
 
     def quarantine(self) -> DataFrame:
-        if self.store.current(BAD) is None:
+        if self._bad is None:
             return self._templates["quarantine"]
-        return self.store.read(BAD, "files")
+        return self.spark.read.schema(self._templates["quarantine"].schema).parquet(f"{self._bad}/files")
 
     def genre_counts(self) -> DataFrame:
-        """Child rows of each genre name, as the last merge left them."""
-        folder = self._current[0]
-        if folder is None:
-            return stats.genre_counts(child_from_state(self._templates["children"], nested.CHILD_BY_TABLE["genres"]))
-        return self.spark.read.schema("genre_name string, n_rows bigint").parquet(f"{folder}/genre_counts")
+        """Child rows of each genre name: as the last merge left them, or counted now if it kept no counts."""
+        kept = self._current.get((COUNTS, 0))
+        if kept is None:
+            return stats.genre_counts(self.child("genres"))
+        return self.spark.read.schema("genre_name string, n_rows bigint").parquet(f"{kept[0][0]}/{COUNTS}")
 
     # -------------------------------------------------------------- merging
     def merge(self, batch_files: DataFrame) -> None:
         """Merge one batch of landed rows (any order, repeats allowed)."""
-        self.merge_records(materialize(parse_records(batch_files)))
-
-    def merge_records(self, records: DataFrame) -> None:
-        """Merge parsed records, which are read several times, and commit what they change."""
-        versions = dict(self.versions())
-        bucket = lambda column: F.pmod(F.xxhash64(column), F.lit(self._buckets)).cast("int")
+        touched, folder = self._prepare(batch_files)
+        if touched:
+            self._add(touched, folder, None)
+
+    def merge_runs(self, movie_files: DataFrame) -> None:
+        """Merge the landed rows of each run, one run after the other.
+
+        What a run adds doesn't depend on the runs before it, so the parts of all runs are written at once.
+        """
+        touched, folder = self._prepare(movie_files, "run_id")
+        runs: dict[int, list[Row]] = {}
+        for r in touched:
+            runs.setdefault(r["run_id"], []).append(r)
+        last = max(runs, default=None)
+        for run in sorted(runs):
+            self._add(runs[run], folder, run, count=run == last)
+
+    def _prepare(self, files: DataFrame, *by: str) -> tuple[list[Row], str]:
+        """Write the parts of one batch, or of each run, and quarantine corrupt documents; tells the buckets of each."""
+        self.versions()  # an existing state sets the number of buckets
+        records = materialize(parse_records(spread(files)))
         valid = F.col("kind") == J.KIND_OBJECT
         nests = reduce(lambda a, b: a | b, [F.coalesce(F.size(spec.array) > 0, F.lit(False)) for spec in nested.CHILDREN])
-        batch = (
-            records.groupBy(F.when(valid & F.col("id").isNotNull(), bucket("id")).alias("bucket"))
+        touched = (
+            records.groupBy(*by, F.when(valid & F.col("id").isNotNull(), self._bucket("id")).alias("bucket"))
             .agg(F.bool_or(nests).alias("nests"), F.bool_or(~valid).alias("corrupt"))
-            .collect()  # a row for each bucket
+            .collect()  # a row for each run and bucket
         )
-        if any(r["corrupt"] for r in batch):
-            known = self.quarantine().select("path")
-            self.store.append(BAD, "files", raw.corrupt_records(records).join(known, "path", "left_anti"))
-        touched = {r["bucket"] for r in batch if r["bucket"] is not None}
-        if not touched:
-            return
-
-        old = {table: self._read(table, versions, touched) for table in ("movies", "children")}
-        new = {
-            "movies": merge_movie_state(old["movies"], movie_state(records)).withColumn("bucket", bucket("id")),
-            "children": merge_child_state(old["children"], child_state(records)).withColumn("bucket", bucket("movie_id")),
-        }
+        if any(r["corrupt"] for r in touched):
+            self._quarantine(records)
         folder = self.store.new_folder(STATE)
-        for table, rows in new.items():
-            rows.repartition("bucket").write.partitionBy("bucket").parquet(f"{folder}/{table}")
-        nesting = {r["bucket"] for r in batch if r["nests"]} | {b for table, b in versions if table == "children"}
-        versions |= {("movies", b): folder for b in touched} | {("children", b): folder for b in touched & nesting}
-        counts = self._changed_counts(old["children"], self._read("children", versions, touched))
-        current = [(table, b, self._buckets, at) for (table, b), at in versions.items()]
-        named = self.spark.createDataFrame(current, "table string, bucket int, of int, folder string").coalesce(1)
-        self.store.write_tables(folder, {"genre_counts": counts, "map": named})
-        self.store.commit(STATE, folder)
-        self._current = folder, versions
+        self._write(folder, "movies", movie_state(records, *by), *by)
+        self._write(folder, "children", child_state(records, *by), *by)
+        return [r for r in touched if r["bucket"] is not None], folder
+
+    def _bucket(self, column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(self._buckets)).cast("int")
+
+    def _write(self, folder: str, table: str, rows: DataFrame, *by: str) -> None:
+        rows = rows.withColumn("bucket", self._bucket("id" if table == "movies" else "movie_id"))
+        rows.repartition(*by, "bucket").write.partitionBy(*by, "bucket").parquet(f"{folder}/{table}")
+
+    def _add(self, touched: list[Row], folder: str, run: int | None, count: bool = True) -> None:
+        """Add a written part to its buckets and commit; without ``count`` the genre counts are left to whoever reads them next."""
+        before, merged = self.versions(), self.versions()
+        for r in touched:
+            for table in ("movies", "children") if r["nests"] else ("movies",):
+                at = table, r["bucket"]
+                merged[at] = (*merged.get(at, ()), (folder, run))
+        new = self.store.new_folder(STATE)
+        for table in _FOLD:
+            sizes = {b: len(parts) for (name, b), parts in merged.items() if name == table}
+            if max(sizes.values(), default=0) > PARTS:
+                full = {b for b, n in sizes.items() if n > PARTS // 2}  # those soon full come along
+                self._write(new, table, self._read(table, merged, full))
+                merged |= {(table, b): ((new, None),) for b in full}
+        if count:
+            its = {r["bucket"] for r in touched}
+            counts = self._changed_counts(self._read("children", before, its), self._read("children", merged, its))
+            self.store.write_tables(new, {COUNTS: counts})
+            merged[COUNTS, 0] = ((new, None),)
+        rows = [(table, b, self._buckets, *part) for (table, b), parts in merged.items() for part in parts]
+        self.store.write_tables(new, {"map": self.spark.createDataFrame(rows, _MAP).coalesce(1)})
+        self.store.commit(STATE, new)
+        self._current = merged
+
+    def _quarantine(self, records: DataFrame) -> None:
+        """Add the corrupt documents that are not known yet."""
+        bad = raw.corrupt_records(records).join(self.quarantine().select("path"), "path", "left_anti")
+        if self._bad is None:
+            self._bad = self.store.publish(BAD, {"files": bad})
+        else:
+            bad.write.mode("append").parquet(f"{self._bad}/files")
 
     def _changed_counts(self, before: DataFrame, after: DataFrame) -> DataFrame:
         """The stored genre counts with what a merge adds to some buckets and takes away from them."""
@@ -202,15 +274,7 @@ class SilverState:
 
 
 def upsert_silver_movies(spark: SparkSession, movie_files: DataFrame, store: LayerStore) -> DataFrame:
-    """Apply each run's landed rows in run_id order as one merge; returns the movies table after the last.
-
-    All documents are parsed once, into a folder for each run.
-    """
+    """Apply each run's landed rows in run_id order as one merge; returns the movies table after the last."""
     state = SilverState(spark, store)
-    folder = store.new_folder("parsed-runs")
-    records = parse_records(spread(movie_files))
-    records.withColumn("_run", F.col("run_id")).write.partitionBy("_run").parquet(folder)
-    parsed = spark.read.schema(records.schema.add("_run", "long")).parquet(folder)
-    for (run_id,) in parsed.select("_run").distinct().orderBy("_run").collect():  # the list of runs
-        state.merge_records(parsed.filter(F.col("_run") == run_id).drop("_run"))
+    state.merge_runs(movie_files)
     return state.movies()

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from landed_records import landed, movie
 
 from filmfold.operators import stats
+from filmfold.plans import incremental
 from filmfold.plans.catalogue import Catalogue
 from filmfold.plans.incremental import SilverState, upsert_silver_movies
 from filmfold.plans.store import LayerStore
@@ -73,3 +74,21 @@ def test_a_merge_rewrites_only_what_its_batch_touches(spark, tmp_path):
         assert {r["genre_name"]: r["n_rows"] for r in state.genre_counts().collect()} == {"Drame": 39, "Drama": 1}
         assert [r["path"] for r in state.quarantine().collect()] == ["run=1/movie_9.json"]
         assert state.movies().count() == 40
+
+
+def test_merges_store_only_their_own_rows_until_parts_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "PARTS", 2)
+    state = SilverState(spark, LayerStore(spark, str(tmp_path)), buckets=1)
+    parts, rows = [], []
+    for run in range(1, 5):
+        genres = {"genres": [{"id": run, "name": f"genre {run}"}]}
+        state.merge(landed(spark, [(f"run={run}/movie_{i}.json", movie(i, **genres)) for i in (0, run)]))
+        folders = state.versions()["movies", 0]
+        parts.append(len(folders))
+        rows.append(spark.read.parquet(f"{folders[-1][0]}/movies").count())
+    # The third merge folds what is stored; the others write the two movies of their batch.
+    assert parts == [1, 2, 1, 2] and rows == [2, 2, 4, 2]
+    assert {r["id"] for r in SilverState(spark, state.store).movies().collect()} == {0, 1, 2, 3, 4}
+    genres = state.child("genres").filter("movie_id = 0").orderBy("pos").collect()
+    assert [r["genre_id"] for r in genres] == [1, 2, 3, 4]
+    assert {r["genre_name"]: r["n_rows"] for r in state.genre_counts().collect()} == {f"genre {run}": 2 for run in range(1, 5)}
