@@ -10,7 +10,9 @@ any way or be replayed: the state after all rows equals the batch build, and
 A merge therefore writes only its own rows, as one more part of the buckets
 they fall into.  Readers fold a bucket's parts, and so does a merge that finds
 more than ``PARTS``: most merges cost what their batch does, however large
-the state has grown.
+the state has grown.  Runs that are merged together share one part, whose rows
+say which run brought them; the state after each run is committed as the rows
+of the runs so far.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from filmfold.functions import jsonvalue as J
 from filmfold.operators import clean, nested, raw, stats
@@ -101,11 +104,20 @@ def _fold_children(rows: DataFrame, *by: str) -> DataFrame:
 
 
 _FOLD = {"movies": _fold_movies, "children": _fold_children}
-_MAP = "table string, bucket int, of int, folder string, run bigint"
-Part = tuple[str, int | None]  # a folder and, if it holds the parts of several runs, the run
+_MAP = "table string, bucket int, of int, folder string, through bigint"
+Part = tuple[str, int | None]  # a folder and, if it holds the rows of several runs, the last run that counts
 Versions = dict[tuple[str, int], tuple[Part, ...]]
 
 
+def _tables_of(touched: list[Row]) -> set[tuple[str, int]]:
+    """The buckets of each table that a batch has rows for."""
+    return {(table, r["bucket"]) for r in touched for table in (("movies", "children") if r["nests"] else ("movies",))}
+
+
+def _with_part(versions: Versions, places: set[tuple[str, int]], part: Part) -> Versions:
+    return versions | {at: (*versions.get(at, ()), part) for at in places}
+
+
 def child_from_state(state: DataFrame, spec: nested.ChildSpec) -> DataFrame:
     w = Window.partitionBy("movie_id").orderBy("o")
     key = F.col("key_id" if spec.key_type == "bigint" else "key_code").alias(spec.key)
@@ -139,12 +151,13 @@ class SilverState:
         folder = self.store.current(STATE)
         if folder is None:
             return {}
-        rows = self.spark.read.schema(_MAP).parquet(f"{folder}/map").collect()  # at most PARTS for each table's buckets
+        own = "/after=" in folder  # the state between two runs that were merged together: its folder holds only the map
+        rows = self.spark.read.schema(_MAP).parquet(folder if own else f"{folder}/map").collect()  # at most PARTS for each table's buckets
         self._buckets = rows[0]["of"]
         parts: Versions = {}
         for r in rows:
             at = r["table"], r["bucket"]
-            parts[at] = (*parts.get(at, ()), (r["folder"], r["run"]))
+            parts[at] = (*parts.get(at, ()), (r["folder"], r["through"]))
         return parts
 
     @cached_property
@@ -158,12 +171,20 @@ class SilverState:
 
     def _stored(self, table: str, versions: Versions, only: set[int] | None = None) -> DataFrame:
         """The rows in all parts of a table, or of some buckets."""
-        wanted = [(b, p) for (name, b), parts in versions.items() if name == table and (only is None or b in only) for p in parts]
-        if not wanted:
-            return self._templates[table]
-        within = lambda run: "" if run is None else f"run_id={run}/"
-        paths = [f"{folder}/{table}/{within(run)}bucket={b}" for b, (folder, run) in wanted]
-        return self.spark.read.schema(self._templates[table].schema).parquet(*paths)
+        paths: dict[int | None, list[str]] = {}
+        for (name, b), parts in versions.items():
+            for folder, through in parts if name == table and (only is None or b in only) else ():
+                paths.setdefault(through, []).append(f"{folder}/{table}/bucket={b}")
+        schema = self._templates[table].schema
+        rows = self._templates[table]
+        for through, found in paths.items():
+            if through is None:
+                part = self.spark.read.schema(schema).parquet(*found)
+            else:
+                tagged = StructType([*schema, StructField("run_id", LongType())])
+                part = self.spark.read.schema(tagged).parquet(*found).filter(F.col("run_id") <= through).drop("run_id")
+            rows = rows.unionByName(part)
+        return rows
 
     def _read(self, table: str, versions: Versions, only: set[int] | None = None) -> DataFrame:
         """The current rows of a table, or those of some buckets."""
@@ -197,15 +218,32 @@ class SilverState:
     def merge_runs(self, movie_files: DataFrame) -> None:
         """Merge the landed rows of each run, one run after the other.
 
-        What a run adds doesn't depend on the runs before it, so the parts of all runs are written at once.
+        What a run adds doesn't depend on the runs before it, so the rows of all runs are written at once, and so are the maps that
+        tell the state after each.
         """
         touched, folder = self._prepare(movie_files, "run_id")
+        if not touched:
+            return
         runs: dict[int, list[Row]] = {}
         for r in touched:
             runs.setdefault(r["run_id"], []).append(r)
-        last = max(runs, default=None)
-        for run in sorted(runs):
-            self._add(runs[run], folder, run, count=run == last)
+        *earlier, last = sorted(runs)
+        if earlier:
+            self._commit_each({run: runs[run] for run in earlier}, folder)
+        self._add(touched, folder, last)
+
+    def _commit_each(self, runs: dict[int, list[Row]], folder: str) -> None:
+        """Commit the state after each of these runs, in their order."""
+        maps, so_far = [], set()
+        for run, touched in runs.items():
+            so_far |= _tables_of(touched)
+            maps += [(run, *row) for row in self._map(_with_part(self.versions(), so_far, (folder, run)))]
+        new = self.store.new_folder(STATE)
+        self.spark.createDataFrame(maps, f"after bigint, {_MAP}").coalesce(1).write.partitionBy("after").parquet(new)
+        self.store.commit(STATE, *[f"{new}/after={run}" for run in runs])
+
+    def _map(self, versions: Versions) -> list[tuple]:
+        return [(table, b, self._buckets, *part) for (table, b), parts in versions.items() for part in parts]
 
     def _prepare(self, files: DataFrame, *by: str) -> tuple[list[Row], str]:
         """Write the parts of one batch, or of each run, and quarantine corrupt documents; tells the buckets of each."""
@@ -221,24 +259,21 @@ class SilverState:
         if any(r["corrupt"] for r in touched):
             self._quarantine(records)
         folder = self.store.new_folder(STATE)
-        self._write(folder, "movies", movie_state(records, *by), *by)
-        self._write(folder, "children", child_state(records, *by), *by)
+        self._write(folder, "movies", movie_state(records, *by))
+        self._write(folder, "children", child_state(records, *by))
         return [r for r in touched if r["bucket"] is not None], folder
 
     def _bucket(self, column: str) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(self._buckets)).cast("int")
 
-    def _write(self, folder: str, table: str, rows: DataFrame, *by: str) -> None:
+    def _write(self, folder: str, table: str, rows: DataFrame) -> None:
         rows = rows.withColumn("bucket", self._bucket("id" if table == "movies" else "movie_id"))
-        rows.repartition(*by, "bucket").write.partitionBy(*by, "bucket").parquet(f"{folder}/{table}")
+        rows.repartition("bucket").write.partitionBy("bucket").parquet(f"{folder}/{table}")
 
-    def _add(self, touched: list[Row], folder: str, run: int | None, count: bool = True) -> None:
-        """Add a written part to its buckets and commit; without ``count`` the genre counts are left to whoever reads them next."""
-        before, merged = self.versions(), self.versions()
-        for r in touched:
-            for table in ("movies", "children") if r["nests"] else ("movies",):
-                at = table, r["bucket"]
-                merged[at] = (*merged.get(at, ()), (folder, run))
+    def _add(self, touched: list[Row], folder: str, through: int | None) -> None:
+        """Add a written part to its buckets and commit."""
+        before = self.versions()
+        merged = _with_part(before, _tables_of(touched), (folder, through))
         new = self.store.new_folder(STATE)
         for table in _FOLD:
             sizes = {b: len(parts) for (name, b), parts in merged.items() if name == table}
@@ -246,13 +281,11 @@ class SilverState:
                 full = {b for b, n in sizes.items() if n > PARTS // 2}  # those soon full come along
                 self._write(new, table, self._read(table, merged, full))
                 merged |= {(table, b): ((new, None),) for b in full}
-        if count:
-            its = {r["bucket"] for r in touched}
-            counts = self._changed_counts(self._read("children", before, its), self._read("children", merged, its))
-            self.store.write_tables(new, {COUNTS: counts})
-            merged[COUNTS, 0] = ((new, None),)
-        rows = [(table, b, self._buckets, *part) for (table, b), parts in merged.items() for part in parts]
-        self.store.write_tables(new, {"map": self.spark.createDataFrame(rows, _MAP).coalesce(1)})
+        its = {r["bucket"] for r in touched}
+        counts = self._changed_counts(self._read("children", before, its), self._read("children", merged, its))
+        self.store.write_tables(new, {COUNTS: counts})
+        merged[COUNTS, 0] = ((new, None),)
+        self.store.write_tables(new, {"map": self.spark.createDataFrame(self._map(merged), _MAP).coalesce(1)})
         self.store.commit(STATE, new)
         self._current = merged
 

@@ -31,9 +31,12 @@ class LayerStore:
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{folder}/{name}")
 
-    def commit(self, layer: str, folder: str) -> None:
-        row = [(layer, folder, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        log = self.spark.createDataFrame(row, "layer string, folder string, committed_at timestamp_ntz")
+    def commit(self, layer: str, *folders: str) -> None:
+        """Make a folder current; of several, one after the other."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        first = now - dt.timedelta(microseconds=len(folders) - 1)  # the last one counts from now
+        rows = [(layer, folder, first + dt.timedelta(microseconds=i)) for i, folder in enumerate(folders)]
+        log = self.spark.createDataFrame(rows, "layer string, folder string, committed_at timestamp_ntz")
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
 
     def publish(self, layer: str, tables: dict[str, DataFrame]) -> str:

@@ -92,3 +92,29 @@ def test_merges_store_only_their_own_rows_until_parts_are_folded(spark, tmp_path
     genres = state.child("genres").filter("movie_id = 0").orderBy("pos").collect()
     assert [r["genre_id"] for r in genres] == [1, 2, 3, 4]
     assert {r["genre_name"]: r["n_rows"] for r in state.genre_counts().collect()} == {f"genre {run}": 2 for run in range(1, 5)}
+
+
+def test_runs_merged_together_leave_the_state_after_each(spark, tmp_path):
+    store = LayerStore(spark, str(tmp_path))
+    genre = lambda run: {"genres": [{"id": run, "name": f"genre {run}"}]}
+    files = [(f"run={run:02}/movie_{i}.json", movie(i, **genre(run))) for run in range(1, 31) for i in (0, run)]
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("merge-runs", "merges of thirty runs")
+    try:
+        state = SilverState(spark, store, buckets=2)
+        state.merge_runs(landed(spark, files))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs.getJobIdsForGroup("merge-runs")) < 60  # not some for each run
+    assert all(len(parts) == 1 for parts in state.versions().values())
+
+    log = spark.read.parquet(f"{store.root}/_commits").filter("layer = 'silver-state'").orderBy("committed_at").collect()
+    assert len(log) == 30 and store.current("silver-state") == log[-1]["folder"]
+    for run in (7, 30):
+        at = LayerStore(spark, str(tmp_path / f"as-of-{run}"))
+        at.commit("silver-state", log[run - 1]["folder"])
+        then = SilverState(spark, at)
+        assert {r["id"] for r in then.movies().collect()} == set(range(run + 1))
+        genres = then.child("genres").filter("movie_id = 0").orderBy("pos").collect()
+        assert [r["genre_id"] for r in genres] == list(range(1, run + 1))
+        assert then.genre_counts().count() == run
