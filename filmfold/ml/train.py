@@ -7,16 +7,22 @@ as C on the summed loss becomes ``regParam = 1 / (C * n)``.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 
+import numpy as np
+from pyspark import SparkContext
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LinearSVC, LogisticRegression, LogisticRegressionModel, RandomForestClassifier
+from pyspark.ml.common import _py2java
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmfold.functions.hashing import seeded_hash
+from filmfold.ml.multilabel import fit_classes
 from filmfold.session import fresh_folder, work_root
 
 C = 1.0
@@ -24,11 +30,11 @@ MAX_ITER = 500
 # Stopping tolerances of the usual single-machine solvers: 1e-4 (logistic), 1e-3 (SVM).
 LOGISTIC_TOL = 1e-4
 SVM_TOL = 1e-3
+SETTLED = 1e-6  # of the loss: a genre's fit ends when its next step promises less
 TREES = 200
 DEPTH = 10
 SEED = 42
 PLATT_FOLDS = 3
-GENRE_PARALLELISM = 4
 TREE_ROWS = 12_000  # in a partition that trees grow on
 
 
@@ -114,18 +120,20 @@ def fit_per_class(train: DataFrame, classes: list[str], n_train: int) -> list:
     """One balanced logistic regression per class; a class with one label value gets that constant."""
     counts = train.agg(*[F.sum(F.col("labels")[i]).alias(f"c{i}") for i in range(len(classes))]).first() if classes else []
 
-    def fit(i: int):
+    constants, weights = {}, {}
+    for i in range(len(classes)):
         pos = int(counts[f"c{i}"] or 0)
-        if pos == 0 or pos == n_train:
-            return ("constant", 1 if pos == n_train else 0)
-        neg = n_train - pos
-        w_pos, w_neg = n_train / (2.0 * pos), n_train / (2.0 * neg)
-        rows = train.select(
-            "id", "features",
-            F.col("labels")[i].cast("double").alias("label"),
-            F.when(F.col("labels")[i] == 1, F.lit(w_pos)).otherwise(F.lit(w_neg)).alias("weight"),
-        )
-        return ("model", fitted(logistic(n_train), rows))
-
-    with ThreadPoolExecutor(max_workers=GENRE_PARALLELISM) as pool:
-        return list(pool.map(fit, range(len(classes))))
+        if pos in (0, n_train):
+            constants[i] = int(pos > 0)
+        else:
+            weights[i] = n_train / (2.0 * (n_train - pos)), n_train / (2.0 * pos)
+    found = fit_classes(train, weights, 1.0 / C, SETTLED, MAX_ITER) if weights else {}
+    return [("constant", constants[i]) if i in constants else ("model", _logistic_model(found[i])) for i in range(len(classes))]
+
+
+def _logistic_model(coefficients: np.ndarray) -> LogisticRegressionModel:
+    """A two-class model with these coefficients, the last of which is the intercept."""
+    vector = _py2java(SparkContext._active_spark_context, Vectors.dense(coefficients[:-1].astype(float)))
+    name = "org.apache.spark.ml.classification.LogisticRegressionModel"
+    java = JavaWrapper._new_java_obj(name, f"logreg_{uuid.uuid4().hex[:12]}", vector, float(coefficients[-1]))
+    return LogisticRegressionModel(java)
