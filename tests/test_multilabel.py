@@ -1,7 +1,8 @@
 import numpy as np
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.linalg import Vectors
 
-from filmfold.ml import multilabel
+from filmfold.ml import multilabel, train
 
 
 def test_classes_fitted_together_each_reach_their_own_optimum(spark, monkeypatch):
@@ -20,3 +21,11 @@ def test_classes_fitted_together_each_reach_their_own_optimum(spark, monkeypatch
         off = np.where(labels[:, k] == 1, inside, outside) * (1 / (1 + np.exp(-x @ slopes - intercept)) - labels[:, k])
         # At the optimum the loss has no slope in any direction.
         assert np.abs(x.T @ off + slopes).max() < 0.02 and abs(off.sum()) < 0.02
+
+
+def test_models_of_classes_fitted_together_can_be_saved(spark, tmp_path):
+    rows = spark.createDataFrame([(Vectors.dense([i % 2, i / 20]), [i % 2, 1 - i % 2]) for i in range(20)], ["features", "labels"])
+    for i, (kind, model) in enumerate(train.fit_per_class(rows, ["odd", "even"], 20)):
+        model.save(str(tmp_path / f"class-{i}"))
+        told = LogisticRegressionModel.load(str(tmp_path / f"class-{i}")).transform(rows)
+        assert kind == "model" and told.filter(f"prediction = labels[{i}]").count() == 20
