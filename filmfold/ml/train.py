@@ -12,7 +12,7 @@ import uuid
 import numpy as np
 from pyspark import SparkContext
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LinearSVC, LogisticRegression, LogisticRegressionModel, RandomForestClassifier
+from pyspark.ml.classification import LinearSVC, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.common import _py2java
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmfold.functions.hashing import seeded_hash
+from filmfold.ml.forest import Forest
 from filmfold.ml.multilabel import fit_classes
 from filmfold.session import fresh_folder, work_root
 
@@ -35,7 +36,7 @@ TREES = 200
 DEPTH = 10
 SEED = 42
 PLATT_FOLDS = 3
-TREE_ROWS = 12_000  # in a partition that trees grow on
+TREE_ROWS = 4_000  # in a partition that trees grow on
 
 
 def logistic(n_train: int, weight_col: str | None = "weight", label_col: str = "label") -> LogisticRegression:
@@ -48,11 +49,8 @@ def logistic(n_train: int, weight_col: str | None = "weight", label_col: str = "
     return lr
 
 
-def forest(label_col: str = "label", trees: int = TREES, depth: int = DEPTH) -> RandomForestClassifier:
-    return RandomForestClassifier(
-        featuresCol="features", labelCol=label_col, numTrees=trees, maxDepth=depth,
-        featureSubsetStrategy="sqrt", seed=SEED,
-    )
+def forest(trees: int = TREES, depth: int = DEPTH) -> Forest:
+    return Forest(trees, depth, SEED)
 
 
 def spread_for_trees(train: DataFrame, n_train: int) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LinearSVCModel, LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml.classification import LinearSVCModel, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmfold.ml import train as MT
+from filmfold.ml.forest import ForestModel
 from filmfold.ml.transform import FeatureTransform
 from filmfold.operators.features import TIER_LABELS
 from filmfold.plans.catalogue import Catalogue
@@ -22,7 +23,7 @@ def engagement_scores(movies: DataFrame, folder: str) -> DataFrame:
     spark = movies.sparkSession
     rows = FeatureTransform.load(spark, f"{folder}/features").transform(movies).select("id", "features")
     rows = scored(rows, LogisticRegressionModel.load(f"{folder}/logreg"), "_logreg")
-    rows = scored(rows, RandomForestClassificationModel.load(f"{folder}/forest"), "_forest")
+    rows = ForestModel.load(f"{folder}/forest").transform(rows, "_probability_forest", "_class_forest")
     rows = scored(rows, LinearSVCModel.load(f"{folder}/svm"), "_svm")
     a, b = spark.read.parquet(f"{folder}/platt").first()
     high = lambda column: vector_to_array(F.col(column))[1]
@@ -49,8 +50,8 @@ def genre_predictions(movies: DataFrame, folder: str) -> DataFrame:
 def tier_predictions(movies: DataFrame, folder: str) -> DataFrame:
     """``id`` and the revenue tier that the saved forest predicts."""
     rows = FeatureTransform.load(movies.sparkSession, f"{folder}/features").transform(movies).select("id", "features")
-    rows = scored(rows, RandomForestClassificationModel.load(f"{folder}/forest"), "")
-    return rows.select("id", _named(F.col("_class")).alias("predicted_tier"))
+    rows = ForestModel.load(f"{folder}/forest").transform(rows)
+    return rows.select("id", _named(F.col("prediction")).alias("predicted_tier"))
 
 
 def _named(tier: Column) -> Column:
