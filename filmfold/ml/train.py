@@ -39,8 +39,30 @@ PLATT_FOLDS = 3
 TREE_ROWS = 4_000  # in a partition that trees grow on
 
 
+class _WithoutSummary:
+    """An estimator whose models are read back from their saved form, which leaves out the training summary.
+
+    The summary of a two-class model holds the session.  Tasks get the model whole, and a session that has ever observed a
+    metric can't be sent to them.
+    """
+
+    def _fit(self, rows: DataFrame) -> Model:
+        folder = fresh_folder(work_root(rows.sparkSession), "fitted")
+        model = super()._fit(rows)
+        model.save(folder)
+        return type(model).load(folder)
+
+
+class _Logistic(_WithoutSummary, LogisticRegression):
+    pass
+
+
+class _Svm(_WithoutSummary, LinearSVC):
+    pass
+
+
 def logistic(n_train: int, weight_col: str | None = "weight", label_col: str = "label") -> LogisticRegression:
-    lr = LogisticRegression(
+    lr = _Logistic(
         featuresCol="features", labelCol=label_col, maxIter=MAX_ITER, regParam=1.0 / (C * max(n_train, 1)),
         elasticNetParam=0.0, standardization=False, family="binomial", tol=LOGISTIC_TOL,
     )
@@ -60,22 +82,14 @@ def spread_for_trees(train: DataFrame, n_train: int) -> DataFrame:
 
 
 def svm(n_train: int, weight_col: str = "weight") -> LinearSVC:
-    return LinearSVC(
+    return _Svm(
         featuresCol="features", labelCol="label", regParam=1.0 / (C * max(n_train, 1)), standardization=False,
         weightCol=weight_col, maxIter=MAX_ITER, tol=SVM_TOL,
     )
 
 
 def fitted(estimator: Estimator, rows: DataFrame) -> Model:
-    """The fitted model as read back from its saved form, which leaves out the training summary.
-
-    The summary of a two-class model holds the session.  Tasks get the model whole, and a session that has ever observed a
-    metric can't be sent to them.
-    """
-    folder = fresh_folder(work_root(rows.sparkSession), "fitted")
-    model = estimator.fit(rows)
-    model.save(folder)
-    return type(model).load(folder)
+    return estimator.fit(rows)
 
 
 def positive_probability() -> Column:
